@@ -52,6 +52,14 @@ FROM (SELECT {key}, count(*) AS count FROM placements GROUP BY {key}) AS c
 ORDER BY count DESC, {key} ASC NULLS LAST LIMIT {k}"""
 
 
+def _top_sql(key: str, k: int = 10) -> str:
+    return f"""SELECT {key}, count FROM (SELECT {key}, count(*) AS count FROM placements GROUP BY {key}) AS c
+ORDER BY count DESC, {key} ASC NULLS LAST LIMIT {k}"""
+
+
+COLOR_FREQUENCY_AS_COLOR_SQL = "SELECT pixel_color AS color, count(*) AS count FROM placements GROUP BY pixel_color"
+TOP_PIXELS_SQL = _top_sql("coordinate")
+TOP_USERS_SQL = _top_sql("user_id")
 TOP_PIXELS_REPORT_SQL = _top_report_sql("coordinate")
 TOP_USERS_REPORT_SQL = _top_report_sql("user_id")
 
