@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A pixel: two unsigned decimal integers joined by one comma, nothing else.
-PIXEL_PATTERN = r"^(\d+),(\d+)$"
 # A rectangle: four unsigned decimal integers joined by commas.
 RECTANGLE_PATTERN = r"^(\d+),(\d+),(\d+),(\d+)$"
 
@@ -26,13 +24,37 @@ def _all_or_none(parts: list[Column]) -> list[Column]:
     return [F.when(ok, p) for p in parts]
 
 
+DIGITS = "0123456789"
+
+
+def _all_digits(text: Column) -> Column:
+    return (F.length(text) > 0) & (F.translate(text, DIGITS, "") == F.lit(""))
+
+
+def pixel_parts(coordinate: Column | str) -> list[Column]:
+    """x and y of a pixel coordinate; both null unless the text is exactly ``x,y``
+    (unsigned decimal integers, one comma) and both fit an int.
+
+    Plain string functions rather than a regular expression: this runs on every
+    line of the log, so it is kept to a handful of byte scans.
+    """
+    c = _col(coordinate)
+    comma = F.instr(c, ",")
+    xs = c.substr(F.lit(1), comma - 1)
+    ys = c.substr(comma + 1, F.length(c))
+    ok = (comma > 1) & _all_digits(xs) & _all_digits(ys)
+    x, y = F.when(ok, xs.try_cast("int")), F.when(ok, ys.try_cast("int"))
+    both = x.isNotNull() & y.isNotNull()
+    return [F.when(both, x), F.when(both, y)]
+
+
 def pixel_x(coordinate: Column | str) -> Column:
     """x of a pixel coordinate; null unless the text is exactly ``x,y`` and both fit an int."""
-    return _all_or_none(_parts(_col(coordinate), PIXEL_PATTERN, 2))[0]
+    return pixel_parts(coordinate)[0]
 
 
 def pixel_y(coordinate: Column | str) -> Column:
-    return _all_or_none(_parts(_col(coordinate), PIXEL_PATTERN, 2))[1]
+    return pixel_parts(coordinate)[1]
 
 
 def rectangle_parts(coordinate: Column | str) -> list[Column]:

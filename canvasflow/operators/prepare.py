@@ -15,10 +15,14 @@ from canvasflow.functions.time import parse_placement_time, utc_date, utc_day, u
 
 
 def with_time(raw: DataFrame, text_col: str = "timestamp") -> DataFrame:
-    """Adds ``ts`` (parsed instant, null if invalid), UTC ``date``, ``day`` and ``hour``."""
-    ts = parse_placement_time(text_col)
+    """Adds ``ts`` (parsed instant, null if invalid), UTC ``date``, ``day`` and ``hour``.
+
+    A frame that already carries ``ts`` (the ingested table) keeps it: parse
+    once at ingest, then every query reads the typed column.
+    """
+    base = raw if "ts" in raw.columns else raw.withColumn("ts", parse_placement_time(text_col))
     return (
-        raw.withColumn("ts", ts)
+        base
         .withColumn("date", utc_date("ts"))
         .withColumn("day", utc_day("ts"))
         .withColumn("hour", utc_hour("ts"))
@@ -26,7 +30,9 @@ def with_time(raw: DataFrame, text_col: str = "timestamp") -> DataFrame:
 
 
 def with_pixel(raw: DataFrame, coord_col: str = "coordinate") -> DataFrame:
-    """Adds ``x`` and ``y`` (both null unless the coordinate is a strict ``x,y``)."""
+    """Adds ``x`` and ``y`` (both null unless the coordinate is a strict ``x,y``); kept if present."""
+    if "x" in raw.columns and "y" in raw.columns:
+        return raw
     return raw.withColumn("x", pixel_x(coord_col)).withColumn("y", pixel_y(coord_col))
 
 

@@ -24,6 +24,11 @@ def _gap_seconds() -> F.Column:
     return (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(1_000_000.0)
 
 
+def _user_keys(placements: DataFrame) -> DataFrame:
+    """Named users of every line: the narrow input for finding heavy users."""
+    return placements.select("user_id").where(F.col("user_id").isNotNull())
+
+
 def user_gaps(placements: DataFrame, **split) -> DataFrame:
     """Distinct timed lines of named users with ``prev_ts``: the user's previous line's time.
 
@@ -32,7 +37,8 @@ def user_gaps(placements: DataFrame, **split) -> DataFrame:
     """
     distinct = placements.select(*RAW_COLUMNS).distinct()
     lines = timed(distinct).where(F.col("user_id").isNotNull())
-    return with_previous(lines, ["user_id"], USER_LINE_ORDER, ["ts"], **split).withColumn("gap_seconds", _gap_seconds())
+    return with_previous(lines, ["user_id"], USER_LINE_ORDER, ["ts"], heavy_source=_user_keys(placements),
+                         **split).withColumn("gap_seconds", _gap_seconds())
 
 
 def cooldown_violations(placements: DataFrame, cooldown_seconds: float = 300.0, **split) -> DataFrame:
@@ -75,11 +81,13 @@ def user_sessions(placements: DataFrame, gap_minutes: float = 30.0, **split) ->
     running maximum).  Repeated lines all count.
     """
     lines = timed(placements).where(F.col("user_id").isNotNull())
-    prev = with_previous(lines, ["user_id"], ["ts"], ["ts"], **split)
+    keys = _user_keys(placements)
+    prev = with_previous(lines, ["user_id"], ["ts"], ["ts"], heavy_source=keys, **split)
     gap_us = int(gap_minutes * 60 * 1_000_000)
     starts = F.col("prev_ts").isNull() | ((F.unix_micros("ts") - F.unix_micros("prev_ts")) > F.lit(gap_us))
     flagged = prev.withColumn("start_ts", F.when(starts, F.col("ts")))
-    assigned = with_running_max(flagged, ["user_id"], ["ts"], "start_ts", "session_start", **split)
+    assigned = with_running_max(flagged, ["user_id"], ["ts"], "start_ts", "session_start",
+                                heavy_source=keys, **split)
     return assigned.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("placements"),
         F.count_distinct("coordinate").alias("pixels"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canvasflow.functions.coords import rectangle_parts
 from canvasflow.operators.ordered import with_previous
-from canvasflow.operators.prepare import painted, prepared
+from canvasflow.operators.prepare import painted, prepared, with_pixel
 from canvasflow.operators.ranking import count_by, global_top_k, top_k_per_group
 from canvasflow.plans.sqlparts import PAINTED_LINES, PIXEL_ORDER, PREPARED_PLACEMENTS
 from canvasflow.sources.tables import read_placements
@@ -80,7 +80,10 @@ GROUP BY x, y HAVING min(pixel_color) = max(pixel_color)"""
 def with_changes(placements: DataFrame, **split) -> DataFrame:
     """Painted lines with ``change``: 1 when the colour differs from the pixel's previous line."""
     lines = painted(placements)
-    ordered = with_previous(lines, PIXEL_KEYS, PIXEL_LINE_ORDER, ["pixel_color", "user_id"], **split)
+    # Heavy pixels are found on the coordinate column alone (a narrow scan, no time parsing).
+    keys = with_pixel(placements.select("coordinate")).where(F.col("x").isNotNull()).select(*PIXEL_KEYS)
+    ordered = with_previous(lines, PIXEL_KEYS, PIXEL_LINE_ORDER, ["pixel_color", "user_id"],
+                            heavy_source=keys, **split)
     change = F.col("prev_pixel_color").isNotNull() & (F.col("pixel_color") != F.col("prev_pixel_color"))
     return ordered.withColumn("change", change.cast("long"))
 

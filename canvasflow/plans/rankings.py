@@ -156,10 +156,12 @@ def color_time_series(placements: DataFrame, k: int = 10, skip_days: tuple[int,
     ``skip_days`` and hours in ``skip_hours`` are left out.  A colour outside an
     hour's top k has no point there (the series is sparse).
     """
-    top = top_colors_per_hour(placements, k)
+    counts = hourly_color_counts(placements)
+    top = dense_rank_cut(counts, ["date", "hour"], [F.col("count").desc()], k) \
+        .where(F.col("pixel_color").isNotNull())
     if origin is None:
-        first_date = with_time(placements).where(F.col("ts").isNotNull()).agg(F.min("date"))
-        origin_col = F.trunc(first_date.scalar(), "month")
+        # Read off the hourly aggregate the ranking already shuffles, not off the raw lines.
+        origin_col = F.trunc(counts.agg(F.min("date")).scalar(), "month")
     else:
         origin_col = F.lit(origin).cast("date")
     day_number = F.datediff(F.col("date"), origin_col) + F.lit(1)

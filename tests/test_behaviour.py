@@ -23,4 +23,4 @@ def test_matches_reference_sql(spark, small, run, sql):
 def test_split_users_give_same_result(spark, small, fn, sql):
     """Every user heavy, cut into ten-minute buckets (sessions span many buckets)."""
     raw = read_placements(spark, small)
-    assert_same_rows(fn(raw, heavy_rows=1, max_heavy_keys=10**9, split_seconds=600), duck_rows(small, sql))
+    assert_same_rows(fn(raw, heavy_rows=1, max_heavy_keys=100_000, split_seconds=600), duck_rows(small, sql))

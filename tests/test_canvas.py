@@ -29,13 +29,13 @@ def test_split_heavy_pixels_gives_same_changes(spark, small):
     """Every pixel treated as heavy and cut into one-minute buckets: identical change counts."""
     raw = read_placements(spark, small)
     plain = cv.pixel_change_counts(raw)
-    split = cv.pixel_change_counts(raw, heavy_rows=1, max_heavy_keys=10**9, split_seconds=60)
+    split = cv.pixel_change_counts(raw, heavy_rows=1, max_heavy_keys=100_000, split_seconds=60)
     assert_same_rows(split, [tuple(r) for r in plain.collect()])
 
 
 def test_split_overwrites_match(spark, small):
     raw = read_placements(spark, small)
-    split = cv.user_overwrite_pairs(raw, heavy_rows=50, max_heavy_keys=10**9, split_seconds=300)
+    split = cv.user_overwrite_pairs(raw, heavy_rows=50, max_heavy_keys=100_000, split_seconds=300)
     assert_same_rows(split, duck_rows(small, cv.USER_OVERWRITE_PAIRS_SQL))
 
 
