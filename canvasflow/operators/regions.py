@@ -3,8 +3,8 @@
 A rectangle test is a non-equi join, which Spark can only run as a nested
 loop.  Instead each drawing is expanded to the coarse square tiles it touches
 and the placements are equi-joined on tile, then the exact bounds are checked.
-The expansion is clamped to the tiles that hold any pixel, so an absurd
-rectangle cannot blow it up.  The tile list is broadcast only when a count
+The expansion is clamped to the tiles that hold any pixel (four numbers from
+one aggregate over x and y), so an absurd rectangle cannot blow it up.  The tile list is broadcast only when a count
 shows it is small; otherwise Spark shuffles both sides on the tile (AQE splits
 a hot tile).
 """
@@ -31,12 +31,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def region_tiles(regions: DataFrame, pixels: DataFrame, tile: int = DEFAULT_TILE) -> DataFrame:
+def pixel_bounds(pixels: DataFrame) -> tuple | None:
+    """(min x, max x, min y, max y) of the pixels: one small aggregate, four numbers to the driver."""
+    row = pixels.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    return None if row is None or row[0] is None else tuple(row)
+
+
+def region_tiles(regions: DataFrame, bounds: tuple | None, tile: int = DEFAULT_TILE) -> DataFrame:
     """One row per (region, tile) it overlaps, within the tile range that holds any pixel."""
-    bounds = pixels.agg(F.min("x").alias("a"), F.max("x").alias("b"), F.min("y").alias("c"), F.max("y").alias("d"))
-    lo_x, hi_x = F.floor(bounds.select("a").scalar() / tile), F.floor(bounds.select("b").scalar() / tile)
-    lo_y, hi_y = F.floor(bounds.select("c").scalar() / tile), F.floor(bounds.select("d").scalar() / tile)
     r = normalized_regions(regions)
+    if bounds is None:
+        return r.withColumn("tx", F.lit(None).cast("long")).withColumn("ty", F.lit(None).cast("long")).where(F.lit(False))
+    lo_x, hi_x, lo_y, hi_y = (F.lit(v // tile) for v in bounds)
     tx0 = F.greatest(F.floor(F.col("rx0") / tile), lo_x)
     tx1 = F.least(F.floor(F.col("rx1") / tile), hi_x)
     ty0 = F.greatest(F.floor(F.col("ry0") / tile), lo_y)
@@ -53,7 +59,7 @@ def lines_in_regions(pixels: DataFrame, regions: DataFrame, tile: int = DEFAULT_
 
     ``pixels`` must have integer ``x`` and ``y``; the output adds ``region_id`` and ``region``.
     """
-    tiles = broadcast_if_small(region_tiles(regions, pixels, tile))
+    tiles = broadcast_if_small(region_tiles(regions, pixel_bounds(pixels.select("x", "y")), tile))
     keyed = pixels.withColumn("tx", F.floor(F.col("x") / tile)).withColumn("ty", F.floor(F.col("y") / tile))
     joined = keyed.join(tiles, ["tx", "ty"])
     inside = (F.col("x").between(F.col("rx0"), F.col("rx1")) & F.col("y").between(F.col("ry0"), F.col("ry1")))
