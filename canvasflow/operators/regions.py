@@ -54,12 +54,24 @@ def region_tiles(regions: DataFrame, bounds: tuple | None, tile: int = DEFAULT_T
             .drop("tx0", "tx1", "ty0", "ty1"))
 
 
-def lines_in_regions(pixels: DataFrame, regions: DataFrame, tile: int = DEFAULT_TILE) -> DataFrame:
+def region_extent(regions: DataFrame) -> tuple | None:
+    """(min x, max x, min y, max y) over all regions: no pixel outside it can match any region."""
+    r = normalized_regions(regions)
+    row = r.agg(F.min("rx0"), F.max("rx1"), F.min("ry0"), F.max("ry1")).first()
+    return None if row is None or row[0] is None else tuple(row)
+
+
+def lines_in_regions(pixels: DataFrame, regions: DataFrame, tile: int = DEFAULT_TILE,
+                     bounds: tuple | None = None) -> DataFrame:
     """Each line with a pixel, once per region containing it (overlapping regions each count it).
 
     ``pixels`` must have integer ``x`` and ``y``; the output adds ``region_id`` and ``region``.
+    ``bounds`` clamps the tile expansion; by default it is measured on ``pixels``
+    (batch only; a stream passes ``region_extent(regions)``).
     """
-    tiles = broadcast_if_small(region_tiles(regions, pixel_bounds(pixels.select("x", "y")), tile))
+    if bounds is None:
+        bounds = pixel_bounds(pixels.select("x", "y"))
+    tiles = broadcast_if_small(region_tiles(regions, bounds, tile))
     keyed = pixels.withColumn("tx", F.floor(F.col("x") / tile)).withColumn("ty", F.floor(F.col("y") / tile))
     joined = keyed.join(tiles, ["tx", "ty"])
     inside = (F.col("x").between(F.col("rx0"), F.col("rx1")) & F.col("y").between(F.col("ry0"), F.col("ry1")))
