@@ -24,28 +24,23 @@ def _all_or_none(parts: list[Column]) -> list[Column]:
     return [F.when(ok, p) for p in parts]
 
 
-DIGITS = "0123456789"
-
-
-def _all_digits(text: Column) -> Column:
-    return (F.length(text) > 0) & (F.translate(text, DIGITS, "") == F.lit(""))
+# A pixel: two unsigned decimal integers joined by one comma, nothing else.
+PIXEL_PATTERN = r"^\d+,\d+$"
 
 
 def pixel_parts(coordinate: Column | str) -> list[Column]:
     """x and y of a pixel coordinate; both null unless the text is exactly ``x,y``
     (unsigned decimal integers, one comma) and both fit an int.
 
-    Plain string functions rather than a regular expression: this runs on every
-    line of the log, so it is kept to a handful of byte scans.
+    One pattern test and two casts: this runs on every line and is inlined
+    wherever x or y is used, so it is kept small.
     """
     c = _col(coordinate)
-    comma = F.instr(c, ",")
-    xs = c.substr(F.lit(1), comma - 1)
-    ys = c.substr(comma + 1, F.length(c))
-    ok = (comma > 1) & _all_digits(xs) & _all_digits(ys)
-    x, y = F.when(ok, xs.try_cast("int")), F.when(ok, ys.try_cast("int"))
-    both = x.isNotNull() & y.isNotNull()
-    return [F.when(both, x), F.when(both, y)]
+    ok = c.rlike(PIXEL_PATTERN)
+    x0 = F.substring_index(c, ",", 1).try_cast("int")
+    y0 = F.substring_index(c, ",", -1).try_cast("int")
+    both = ok & x0.isNotNull() & y0.isNotNull()
+    return [F.when(both, x0), F.when(both, y0)]
 
 
 def pixel_x(coordinate: Column | str) -> Column:

@@ -28,16 +28,15 @@ def _col(c: Column | str) -> Column:
 def parse_placement_time(text: Column | str) -> Column:
     """The instant written in ``text``, with its fraction; null when the text is not a valid time.
 
-    The zone suffix is rewritten to an ISO offset and cast, so the instant never
-    depends on the session time zone; ``try_cast`` turns impossible dates into null
-    under ANSI mode.
+    The pattern check makes the layout strict; Spark's cast reads the zone
+    suffix (`` UTC`` or `` ±HH:MM``) itself, so the instant never depends on the
+    session time zone, and ``try_cast`` turns impossible dates into null under
+    ANSI mode.  The expression is kept small on purpose: it is inlined wherever
+    ``ts`` is used, and large inlined trees make generated code too big to be
+    compiled by the JIT.
     """
     c = _col(text)
-    n = F.length(c)
-    iso = F.when(
-        c.endswith(" UTC"), F.concat(c.substr(F.lit(1), n - 4), F.lit("+00:00"))
-    ).otherwise(F.concat(c.substr(F.lit(1), n - 7), c.substr(n - 5, F.lit(6))))
-    return F.when(c.rlike(PLACEMENT_TIME_PATTERN), iso.try_cast("timestamp"))
+    return F.when(c.rlike(PLACEMENT_TIME_PATTERN), c.try_cast("timestamp"))
 
 
 def epoch_micros(ts: Column | str) -> Column:

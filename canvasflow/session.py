@@ -30,6 +30,9 @@ def local_session(app_name: str = "canvasflow", cores: int | str = "*",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Fall back from whole-stage code generation when a generated method exceeds
+        # the JVM's JIT limit (8000 bytes); larger methods would run interpreted.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.driver.memory", "8g")
     )
     spark = builder.getOrCreate()
