@@ -82,7 +82,7 @@ def user_sessions(placements: DataFrame, gap_minutes: float = 30.0, **split) ->
     """
     lines = timed(placements).where(F.col("user_id").isNotNull())
     keys = _user_keys(placements)
-    prev = with_previous(lines, ["user_id"], ["ts"], ["ts"], heavy_source=keys, **split)
+    prev = with_previous(lines, ["user_id"], ["ts"], ["ts"], heavy_source=keys, keep_buckets=True, **split)
     gap_us = int(gap_minutes * 60 * 1_000_000)
     starts = F.col("prev_ts").isNull() | ((F.unix_micros("ts") - F.unix_micros("prev_ts")) > F.lit(gap_us))
     flagged = prev.withColumn("start_ts", F.when(starts, F.col("ts")))

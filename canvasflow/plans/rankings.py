@@ -3,7 +3,7 @@ active users and the hourly colour rankings with their chart series."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvasflow.functions.colors import display_color, series_marker
@@ -151,21 +151,21 @@ def color_time_series(placements: DataFrame, k: int = 10, skip_days: tuple[int,
     """The hourly top-k as one sparse series per colour on a continuous hour axis.
 
     ``origin`` defaults to the first day of the month of the earliest valid
-    time, computed as a scalar subquery (one small aggregate, no driver loop).
+    time, read off the ranked rows in the same plan (no second scan).
     ``day_number`` counts days from the origin starting at 1; whole days in
     ``skip_days`` and hours in ``skip_hours`` are left out.  A colour outside an
     hour's top k has no point there (the series is sparse).
     """
-    counts = hourly_color_counts(placements)
-    top = dense_rank_cut(counts, ["date", "hour"], [F.col("count").desc()], k) \
-        .where(F.col("pixel_color").isNotNull())
+    ranked = dense_rank_cut(hourly_color_counts(placements), ["date", "hour"], [F.col("count").desc()], k)
     if origin is None:
-        # Read off the hourly aggregate the ranking already shuffles, not off the raw lines.
-        origin_col = F.trunc(counts.agg(F.min("date")).scalar(), "month")
+        # Every hour with a valid line keeps its rank-1 rows, so the earliest date among
+        # the ranked rows (before null colours go) is the earliest valid date.  The
+        # window spans the ranked rows only: at most k rows (plus ties) per hour.
+        origin_col = F.trunc(F.min("date").over(Window.partitionBy()), "month")
     else:
         origin_col = F.lit(origin).cast("date")
     day_number = F.datediff(F.col("date"), origin_col) + F.lit(1)
-    series = top.withColumn("day_number", day_number)
+    series = ranked.withColumn("day_number", day_number).where(F.col("pixel_color").isNotNull())
     if skip_days:
         series = series.where(~F.col("day_number").isin(*skip_days))
     if skip_hours:
