@@ -24,70 +24,81 @@ from canvasflow.sources.sinks import write_headed_csv, write_parquet, write_per_
 from canvasflow.sources.tables import read_canvas_phases, read_palette, read_placements_csv
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log from a Parquet file/folder or from headed CSV files (bound by header name)."""
+def read_log(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """The raw log from a Parquet file/folder or from headed CSV files (bound by header name).
+
+    ``null_value`` is the CSV files' null token, if they have one.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select("timestamp", "user_id", "pixel_color", "coordinate")
-    return read_placements_csv(spark, path)
+    return read_placements_csv(spark, path, null_value)
 
 
-def color_usage_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def color_usage_job(spark: SparkSession, input_path: str, output_path: str,
+        null_value: str | None = None) -> DataFrame:
     """Lines per exact colour, published as Parquet chart data."""
-    result = color_frequency(read_log(spark, input_path))
+    result = color_frequency(read_log(spark, input_path, null_value))
     write_parquet(result, output_path)
     return spark.read.parquet(output_path)
 
 
-def top_pixels_report_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def top_pixels_report_job(spark: SparkSession, input_path: str, output_path: str,
+        null_value: str | None = None) -> DataFrame:
     """The ten most edited coordinates as ``coordinate,count`` text lines in rank order."""
-    result = top_pixels(read_log(spark, input_path))
+    result = top_pixels(read_log(spark, input_path, null_value))
     write_text_lines(result, output_path, order=["position"])
     return result
 
 
-def top_users_report_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def top_users_report_job(spark: SparkSession, input_path: str, output_path: str,
+        null_value: str | None = None) -> DataFrame:
     """The ten most active users as ``user_id,count`` text lines in rank order."""
-    result = top_users(read_log(spark, input_path))
+    result = top_users(read_log(spark, input_path, null_value))
     write_text_lines(result, output_path, order=["position"])
     return result
 
 
-def busiest_hours_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def busiest_hours_job(spark: SparkSession, input_path: str, output_path: str,
+        null_value: str | None = None) -> DataFrame:
     """24 zero-filled hourly counts per date, one output folder per date."""
-    result = daily_hour_profile(read_log(spark, input_path))
+    result = daily_hour_profile(read_log(spark, input_path, null_value))
     write_per_date(result, output_path)
     return spark.read.parquet(output_path)
 
 
-def top_colors_hourly_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def top_colors_hourly_job(spark: SparkSession, input_path: str, output_path: str,
+        null_value: str | None = None) -> DataFrame:
     """The hourly top-ten colour series with display colour and marker, as Parquet chart data.
 
     An input with no timed lines gives an empty table with the full schema.
     """
-    result = color_time_series(read_log(spark, input_path))
+    result = color_time_series(read_log(spark, input_path, null_value))
     write_parquet(result, output_path)
     return spark.read.parquet(output_path)
 
 
-def top_colors_csv_export_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def top_colors_csv_export_job(spark: SparkSession, input_path: str, output_path: str,
+        null_value: str | None = None) -> DataFrame:
     """The hourly top ten before null buckets are removed, as ordered headed CSV."""
-    result = top_colors_per_hour_export(read_log(spark, input_path))
+    result = top_colors_per_hour_export(read_log(spark, input_path, null_value))
     write_headed_csv(result, output_path, order=export_order())
     return result
 
 
-def ingest_placements_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def ingest_placements_job(spark: SparkSession, input_path: str, output_path: str,
+        null_value: str | None = None) -> DataFrame:
     """The typed table, partitioned by UTC date."""
-    ingest_job(read_log(spark, input_path), output_path)
+    ingest_job(read_log(spark, input_path, null_value), output_path)
     return spark.read.parquet(output_path)
 
 
-def validate_placements_job(spark: SparkSession, input_path: str, output_path: str, tables: str) -> DataFrame:
+def validate_placements_job(spark: SparkSession, input_path: str, output_path: str, tables: str,
+                            null_value: str | None = None) -> DataFrame:
     """Clean typed lines to ``output/clean``, failing lines with reasons to ``output/quarantine``.
 
     ``tables`` is the folder holding ``palette.parquet`` and ``canvas_phases.parquet``.
     """
-    validation_job(read_log(spark, input_path), read_palette(spark, tables), read_canvas_phases(spark, tables),
+    validation_job(read_log(spark, input_path, null_value), read_palette(spark, tables), read_canvas_phases(spark, tables),
                    f"{output_path}/clean", f"{output_path}/quarantine")
     return spark.read.parquet(f"{output_path}/quarantine")
 

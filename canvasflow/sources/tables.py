@@ -37,15 +37,19 @@ def read_canvas_phases(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "canvas_phases"))
 
 
-def read_placements_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_placements_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """Headed CSV files under ``path`` (a file, folder or glob), columns bound by header name.
 
     Every column is read as a string (no inference).  Files whose header puts the
     four columns in another order still map correctly, because the selection
-    below is by name.  An unquoted empty field reads as null and a quoted one
-    (``""``) as the empty string, which is how Spark writes the two.
+    below is by name.  By default an empty field reads as null (CSV has no
+    other null); files written with an explicit null token (``null_value``)
+    keep empty strings and nulls apart.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    raw = reader.csv(path)
     return raw.select(*[
         (F.col(c) if c in raw.columns else F.lit(None)).cast("string").alias(c) for c in RAW_COLUMNS
     ])
