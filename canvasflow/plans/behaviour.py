@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvasflow.operators.ordered import with_previous, with_running_max
+from canvasflow.operators.ordered import find_heavy_keys, with_previous, with_running_max
 from canvasflow.operators.prepare import timed
 from canvasflow.plans.sqlparts import PREPARED_PLACEMENTS
 from canvasflow.sources.schemas import RAW_COLUMNS
@@ -81,13 +81,13 @@ def user_sessions(placements: DataFrame, gap_minutes: float = 30.0, **split) ->
     running maximum).  Repeated lines all count.
     """
     lines = timed(placements).where(F.col("user_id").isNotNull())
-    keys = _user_keys(placements)
-    prev = with_previous(lines, ["user_id"], ["ts"], ["ts"], heavy_source=keys, keep_buckets=True, **split)
+    heavy = find_heavy_keys(_user_keys(placements), ["user_id"],
+                            **{k: v for k, v in split.items() if k in ("heavy_rows", "max_heavy_keys")})
+    prev = with_previous(lines, ["user_id"], ["ts"], ["ts"], heavy=heavy, **split)
     gap_us = int(gap_minutes * 60 * 1_000_000)
     starts = F.col("prev_ts").isNull() | ((F.unix_micros("ts") - F.unix_micros("prev_ts")) > F.lit(gap_us))
     flagged = prev.withColumn("start_ts", F.when(starts, F.col("ts")))
-    assigned = with_running_max(flagged, ["user_id"], ["ts"], "start_ts", "session_start",
-                                heavy_source=keys, **split)
+    assigned = with_running_max(flagged, ["user_id"], ["ts"], "start_ts", "session_start", heavy=heavy, **split)
     return assigned.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("placements"),
         F.count_distinct("coordinate").alias("pixels"))
