@@ -9,7 +9,7 @@ line" questions use ``with_previous``, which splits heavy pixels by time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvasflow.functions.coords import rectangle_parts
@@ -55,7 +55,8 @@ FINAL_CANVAS_CONTRIBUTORS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY pixe
 def final_canvas_color_share(placements: DataFrame) -> DataFrame:
     """Pixels of the final canvas per colour and their share of all painted pixels."""
     per_color = count_by(canvas_state_at(placements), ["pixel_color"], "pixels")
-    total = per_color.agg(F.sum("pixels")).scalar()
+    # One row per colour text: the total is a window over those few rows, not a second pass.
+    total = F.sum("pixels").over(Window.partitionBy())
     return per_color.withColumn("share", (F.col("pixels") / total).cast("double"))
 
 
