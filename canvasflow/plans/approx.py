@@ -29,13 +29,14 @@ def approx_distinct_users_total(placements: DataFrame, rsd: float = 0.004) -> Da
 def approx_heavy_pixels(placements: DataFrame, share: float = 0.01) -> DataFrame:
     """Coordinates (as written) holding at least ``share`` of all lines, with their counts.
 
-    One scan: a partial hash aggregate per coordinate (memory bounded by the
-    coordinates a task sees, spilling if needed), then the total is summed from
-    the aggregated rows themselves, so the log is not read twice.  The counts
-    are exact, which is within any tolerance asked of an estimate.
+    One pass over the coordinate column: a partial hash aggregate per
+    coordinate (memory bounded by the coordinates a task sees, spilling if
+    needed).  The line total is a count that reads no column, which Parquet
+    answers from its row-group metadata.  The counts are exact, which is within
+    any tolerance asked of an estimate.
     """
     counts = count_by(placements, ["coordinate"], "n")
-    total = counts.agg(F.sum("n")).scalar()
+    total = placements.select(F.count(F.lit(1))).scalar()
     heavy = counts.where(F.col("coordinate").isNotNull() & (F.col("n") >= total * F.lit(share)))
     return heavy.select("coordinate", F.col("n").cast("double").alias("count_estimate"))
 
