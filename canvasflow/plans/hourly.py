@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from canvasflow.functions.coords import pixel_x, pixel_y
 from canvasflow.functions.time import (
-    MICROS_PER_HOUR,
     MICROS_PER_SECOND,
     date_label,
     floor_micros,
