@@ -114,3 +114,24 @@ def test_stream_cooldown_alerts(spark, tmp_path):
     got = streams.read_cooldown_alerts(spark, out)
     assert_same_rows(got, [tuple(x) for x in expected.collect()])
     assert got.count() > 0
+
+
+def test_watermark_closes_hours_and_drops_too_late_lines(spark, tmp_path):
+    inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
+
+    def start():
+        return streams.start_hourly_activity_watermarked(spark, inbox, out, ckpt, lateness="1 hour")
+
+    # Made-up lines: two in hour 10, then time moves to 13:30, which closes hours up to 12:00.
+    _land(inbox, "a.csv", HEADER + '2022-04-01 10:05:00 UTC,u1,#000000,"1,1"\n'
+                                   '2022-04-01 10:15:00 UTC,u2,#000000,"1,1"\n')
+    streams.run_until_done(start())
+    _land(inbox, "b.csv", HEADER + '2022-04-01 13:30:00 UTC,u1,#000000,"1,1"\n')
+    streams.run_until_done(start())
+    # Far too late for hour 10 (the watermark is already 12:30), so it is dropped.
+    _land(inbox, "c.csv", HEADER + '2022-04-01 10:20:00 UTC,u3,#000000,"1,1"\n'
+                                   '2022-04-01 15:00:00 UTC,u3,#000000,"1,1"\n')
+    streams.run_until_done(start())
+    got = {(x.hour_start.hour, x.activity_count) for x in streams.read_hourly_activity_watermarked(spark, out).collect()}
+    assert (10, 2) in got
+    assert all(h != 10 or n == 2 for h, n in got)
