@@ -6,7 +6,7 @@ import os
 from canvasflow.plans import behaviour, canvas, hourly, jobs, rankings
 from canvasflow.sources.tables import read_placements_csv
 from canvasflow.streaming import jobs as streams
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck_rows
 
 HEADER = "timestamp,user_id,pixel_color,coordinate\n"
 # Made-up lines: late arrivals, a repeated line, an offset time, a bad time and odd keys.
@@ -83,29 +83,44 @@ def _batch(spark, tmp_path):
     return read_placements_csv(spark, folder)
 
 
+def _as_table(spark, tmp_path):
+    """The same made-up lines as a Parquet table folder, for the reference SQL."""
+    folder = tmp_path / "tables"
+    _batch(spark, tmp_path).write.mode("overwrite").parquet(str(folder / "placements.parquet"))
+    return str(folder)
+
+
 def test_stream_hourly_counts_late_lines(spark, tmp_path):
     out = _restart(spark, tmp_path, lambda i, o, c: streams.start_hourly_activity(spark, i, o, c))
     expected = hourly.hourly_activity(_batch(spark, tmp_path)).where("date IS NOT NULL") \
         .select("date", "hour", "activity_count")
     assert_same_rows(streams.read_hourly_activity(spark, out), [tuple(x) for x in expected.collect()])
+    tables = _as_table(spark, tmp_path)
+    assert_same_rows(streams.read_hourly_activity(spark, out), duck_rows(tables, streams.STREAM_HOURLY_ACTIVITY_SQL))
 
 
 def test_stream_colour_counts(spark, tmp_path):
     out = _restart(spark, tmp_path, lambda i, o, c: streams.start_color_frequency(spark, i, o, c))
     expected = rankings.color_frequency(_batch(spark, tmp_path))
     assert_same_rows(streams.read_color_frequency(spark, out), [tuple(x) for x in expected.collect()])
+    tables = _as_table(spark, tmp_path)
+    assert_same_rows(streams.read_color_frequency(spark, out), duck_rows(tables, streams.STREAM_COLOR_FREQUENCY_SQL))
 
 
 def test_stream_canvas_state(spark, tmp_path):
     out = _restart(spark, tmp_path, lambda i, o, c: streams.start_canvas_state(spark, i, o, c))
     expected = canvas.canvas_state_at(_batch(spark, tmp_path))
     assert_same_rows(streams.read_canvas_state(spark, out), [tuple(x) for x in expected.collect()])
+    tables = _as_table(spark, tmp_path)
+    assert_same_rows(streams.read_canvas_state(spark, out), duck_rows(tables, streams.STREAM_CANVAS_STATE_SQL))
 
 
 def test_stream_sessions_merge_late_lines(spark, tmp_path):
     out = _restart(spark, tmp_path, lambda i, o, c: streams.start_user_sessions(spark, i, o, c))
     expected = behaviour.user_sessions(_batch(spark, tmp_path)).drop("pixels")
     assert_same_rows(streams.read_user_sessions(spark, out), [tuple(x) for x in expected.collect()])
+    tables = _as_table(spark, tmp_path)
+    assert_same_rows(streams.read_user_sessions(spark, out), duck_rows(tables, streams.STREAM_USER_SESSIONS_SQL))
 
 
 def test_stream_cooldown_alerts(spark, tmp_path):
@@ -113,6 +128,8 @@ def test_stream_cooldown_alerts(spark, tmp_path):
     expected = behaviour.cooldown_violations(_batch(spark, tmp_path)).select("user_id", "prev_ts", "ts", "gap_seconds")
     got = streams.read_cooldown_alerts(spark, out)
     assert_same_rows(got, [tuple(x) for x in expected.collect()])
+    tables = _as_table(spark, tmp_path)
+    assert_same_rows(got, duck_rows(tables, streams.STREAM_COOLDOWN_ALERTS_SQL))
     assert got.count() > 0
 
 
@@ -135,3 +152,22 @@ def test_watermark_closes_hours_and_drops_too_late_lines(spark, tmp_path):
     got = {(x.hour_start.hour, x.activity_count) for x in streams.read_hourly_activity_watermarked(spark, out).collect()}
     assert (10, 2) in got
     assert all(h != 10 or n == 2 for h, n in got)
+
+
+def test_stream_top_colors_per_hour(spark, tmp_path):
+    out = _restart(spark, tmp_path, lambda i, o, c: streams.start_top_colors_per_hour(spark, i, o, c))
+    tables = _as_table(spark, tmp_path)
+    assert_same_rows(streams.read_top_colors_per_hour(spark, out),
+                     duck_rows(tables, streams.STREAM_TOP_COLORS_PER_HOUR_SQL))
+
+
+def test_stream_region_activity(spark, tmp_path):
+    # Made-up drawings: one around pixel (1,1), one (corners reversed) around (2,2) and (3,4).
+    regions = spark.createDataFrame([(1, "a", 0, 0, 1, 1), (2, "b", 4, 4, 2, 2)],
+                                    "region_id bigint, region string, x0 int, y0 int, x1 int, y1 int")
+    out = _restart(spark, tmp_path, lambda i, o, c: streams.start_region_activity(spark, i, regions, o, c))
+    tables = _as_table(spark, tmp_path)
+    regions.write.mode("overwrite").parquet(os.path.join(tables, "regions.parquet"))
+    got = streams.read_region_activity(spark, out)
+    assert_same_rows(got, duck_rows(tables, streams.STREAM_REGION_ACTIVITY_SQL))
+    assert got.count() > 0
