@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from canvasflow.operators.ordered import find_heavy_keys, with_previous, with_running_max
 from canvasflow.operators.prepare import timed
 from canvasflow.plans.sqlparts import PREPARED_PLACEMENTS
-from canvasflow.sources.schemas import RAW_COLUMNS
 from canvasflow.sources.tables import read_placements
 
 USER_LINE_ORDER = ["ts", "coordinate", "pixel_color"]
@@ -32,13 +31,20 @@ def _user_keys(placements: DataFrame) -> DataFrame:
 def user_gaps(placements: DataFrame, **split) -> DataFrame:
     """Distinct timed lines of named users with ``prev_ts``: the user's previous line's time.
 
-    Lines equal in all four text columns are one placement delivered twice, so
-    they are collapsed first.
+    Lines equal in all four text columns are one placement delivered twice and
+    count once.  They need no separate shuffle to be removed: ordered per user
+    by time, coordinate, colour and then the time text, copies sit next to each
+    other, so a line equal to its predecessor is dropped; a copy has the same
+    time as its original, so the next line's gap is unchanged.
     """
-    distinct = placements.select(*RAW_COLUMNS).distinct()
-    lines = timed(distinct).where(F.col("user_id").isNotNull())
-    return with_previous(lines, ["user_id"], USER_LINE_ORDER, ["ts"], heavy_source=_user_keys(placements),
-                         **split).withColumn("gap_seconds", _gap_seconds())
+    lines = timed(placements).where(F.col("user_id").isNotNull())
+    carry = ["ts", "coordinate", "pixel_color", "timestamp"]
+    ordered = with_previous(lines, ["user_id"], [*USER_LINE_ORDER, "timestamp"], carry,
+                            heavy_source=_user_keys(placements), **split)
+    copy = (F.col("prev_timestamp").eqNullSafe(F.col("timestamp"))
+            & F.col("prev_coordinate").eqNullSafe(F.col("coordinate"))
+            & F.col("prev_pixel_color").eqNullSafe(F.col("pixel_color")))
+    return ordered.where(~copy).withColumn("gap_seconds", _gap_seconds())
 
 
 def cooldown_violations(placements: DataFrame, cooldown_seconds: float = 300.0, **split) -> DataFrame:
