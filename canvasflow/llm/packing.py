@@ -1,6 +1,6 @@
 """Packing documents into training sequences along a space-filling curve.
 
-Each document's hashed character trigrams form a vector, which a fixed random
+Each document's hashed pairs of bytes form a vector, which a fixed random
 projection brings to three dimensions.  Its place on a Hilbert curve through them
 is the sort key, so neighbours in a sequence have similar text.  Documents are
 range-sorted by key; each range is one stream of tokens, cut every
@@ -38,10 +38,14 @@ _PROJECTION = np.random.default_rng(5).standard_normal((_BUCKETS, _DIMENSIONS))
 
 def project(text: str) -> np.ndarray:
     """Three coordinates of a text; near texts are near each other."""
-    b = np.frombuffer(text.encode("utf-8", "replace"), np.uint8).astype(np.uint32)
-    if len(b) < 3:
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    if len(data) < 2:
         return np.zeros(_DIMENSIONS)
-    hashed = (b[:-2] * np.uint32(0x9E3779B1) + b[1:-1] * np.uint32(0x85EBCA77) + b[2:] * np.uint32(0xC2B2AE3D)) >> 20
+    hashed = data[:-1].astype(np.uint16)
+    hashed <<= 8
+    hashed |= data[1:]
+    hashed *= 40503
+    hashed >>= 4
     weights = np.log1p(np.bincount(hashed, minlength=_BUCKETS))
     return weights @ _PROJECTION / np.linalg.norm(weights)
 
@@ -84,38 +88,68 @@ def curve_key(text: str | Column) -> Column:
 class WordTokens:
     """Token ids of texts, for tokenizers that drop white space: each distinct word is encoded once.
 
+    Words in the same letters share their encoding with and without capitals or
+    a closing comma or full stop, as far as the tokenizer treats them alike.
     Holds up to ``most`` words and then starts anew.
     """
 
     def __init__(self, file: TokenizerFile, most: int = 1_000_000):
         self.tokenizer, self.most = file.load(), most
+        self.model = self.tokenizer.model
+        self.marks = {mark: self._full([mark])[0] for mark in (b",", b".")}
+        word, name, spoken = self._full([b"word", b"Word", b"word,"])
+        self.ignores_case = name == word
+        self.splits_marks = spoken == word + self.marks[b","]
+        self.takes_letters = self._letters(b"word") == word
         self._clear()
 
+    def _full(self, words: list[bytes]) -> list[list[int]]:
+        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
+        return [e.ids for e in encoded]
+
+    def _letters(self, word: bytes) -> list[int]:
+        """Ids straight from the model, for lower-case ASCII letters, which nothing normalises or splits."""
+        return [token.id for token in self.model.tokenize(word.decode("ascii"))]
+
     def _clear(self) -> None:
         self.codes: dict[bytes, int] = {}
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, words: set[bytes]) -> None:
-        new = list(words)
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+    def _bare(self, word: bytes) -> bytes:
+        """The word without its closing mark, if all the rest is letters."""
+        if self.splits_marks and word[-1:] in self.marks and word[:-1].decode("utf-8").isalpha():
+            return word[:-1]
+        return word
+
+    def _learn(self, words: list[bytes]) -> None:
+        bare = [self._bare(w) for w in words]
+        distinct = set(bare)
+        letters = {w for w in distinct if self.takes_letters and w.isalpha() and w.islower()}
+        rest = list(distinct - letters)
+        known = dict(zip(rest, self._full(rest))) | {w: self._letters(w) for w in letters}
+        ids = [known[b] if b is w else known[b] + self.marks[w[-1:]] for w, b in zip(words, bare)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, flat])
-        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
+
+    def _split(self, text: str) -> list[bytes]:
+        data = text.encode("utf-8", "replace")
+        # Special tokens are written in brackets with a bar and keep their case.
+        return (data.lower() if self.ignores_case and b"<|" not in data else data).split()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.encode("utf-8", "replace").split() for t in texts]
+        split = [self._split(t) for t in texts]
         words = set().union(*split)
         missing = words - self.codes.keys()
         if len(self.codes) + len(missing) > self.most:
             self._clear()
             missing = words
         if missing:
-            self._learn(missing)
+            self._learn(list(missing))
         return [self._ids(np.fromiter(map(self.codes.__getitem__, ws), np.int64, len(ws))) for ws in split]
 
     def _ids(self, codes: np.ndarray) -> np.ndarray:
