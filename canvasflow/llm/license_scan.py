@@ -36,7 +36,7 @@ def canonical_lines(text: str | Column) -> Column:
     for spelling, usual in SPELLINGS.items():
         plain = F.regexp_replace(plain, spelling, usual)
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    lines = F.transform(F.split(plain, "\n"), F.trim)
+    lines = F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
 
 
@@ -62,8 +62,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", tex
     """
     lined = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), canonical_lines(f"`{text}`").alias("lines"))
     whole = F.array(digest(F.array_join("lines", " ")))
-    units = lined.where(F.size("lines") > 0).select(
-        "doc_id", F.posexplode(F.concat(whole, F.transform("lines", digest))).alias("line", "digest"))
+    units = lined.select(
+        "doc_id", F.posexplode(F.concat(whole, F.transform("lines", lambda line: digest(line)))).alias("line", "digest"))
     units = units.withColumn("unit", F.when(F.col("line") == 0, "text").otherwise("line"))
     return units.join(F.broadcast(known), ["digest", "unit"]).select("doc_id", "unit", "line", "license")
 

@@ -200,9 +200,9 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                       F.lit(None).cast("string").alias("url"), F.col("digest").alias("html")))
     both = copies.unionByName(rows.select("page_id", F.lit(True).alias("is_page"),
                                           F.lit(None).cast("long").alias("referred"), "url", "html"))
-    ranged = (both.withColumn("shard", shard_of("page_id")).repartition(max(len(starts), 1), "shard")
+    ranged = (both.withColumn("shard", shard_of("page_id").cast("int")).repartitionById(max(len(starts), 1), F.col("shard"))
               .sortWithinPartitions("shard", F.col("page_id").asc_nulls_first(), "is_page", "url", "html"))
-    written = ranged.select("shard", "page_id", "is_page", "referred", "url", "html").mapInArrow(
+    written = ranged.select(F.col("shard").cast("long").alias("shard"), "page_id", "is_page", "referred", "url", "html").mapInArrow(
         _writer(folder, file_bytes), _MANIFEST)
     written.write.parquet(f"{folder}/manifest")
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
