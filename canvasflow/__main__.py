@@ -10,14 +10,14 @@ from __future__ import annotations
 import sys
 
 from canvasflow.plans.jobs import JOBS, validate_placements_job
-from canvasflow.session import local_session
+from canvasflow.session import submitted_session
 
 
 def main(argv: list[str]) -> int:
     if len(argv) < 3 or (argv[0] not in JOBS and argv[0] != "validate"):
         print(__doc__)
         return 2
-    spark = local_session("canvasflow-" + argv[0])
+    spark = submitted_session("canvasflow-" + argv[0])
     if argv[0] == "validate":
         if len(argv) < 4:
             print(__doc__)

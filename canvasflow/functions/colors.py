@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX_COLOR_PATTERN = r"^#[0-9A-Fa-f]{6}$"
+HEX_COLOR_PATTERN = r"^#[0-9A-Fa-f]{6}\z"
 # White is hard to see on a white chart, so its series is drawn in this colour with a star.
 WHITE = "#FFFFFF"
 WHITE_DISPLAY = "#F8CFC8"

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A rectangle: four unsigned decimal integers joined by commas.
-RECTANGLE_PATTERN = r"^(\d+),(\d+),(\d+),(\d+)$"
+RECTANGLE_PATTERN = r"^(\d+),(\d+),(\d+),(\d+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,7 +25,7 @@ def _all_or_none(parts: list[Column]) -> list[Column]:
 
 
 # A pixel: two unsigned decimal integers joined by one comma, nothing else.
-PIXEL_PATTERN = r"^\d+,\d+$"
+PIXEL_PATTERN = r"^\d+,\d+\z"
 
 
 def pixel_parts(coordinate: Column | str) -> list[Column]:

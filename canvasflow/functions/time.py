@@ -10,11 +10,13 @@ on the session or machine time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted placement time text: date, time, optional 1-6 digit fraction, blank, UTC or ±HH:MM.
-PLACEMENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})? (UTC|[+-]\d{2}:\d{2})$"
+PLACEMENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})? (UTC|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -74,3 +76,11 @@ def floor_to_seconds(ts: Column | str, seconds: int = 1) -> Column:
 def date_label(date: Column | str) -> Column:
     """A date written ``yyyy/MM/dd``."""
     return F.date_format(_col(date), "yyyy/MM/dd")
+
+
+def utc_instant(at: str | dt.datetime) -> Column:
+    """A given instant as a column; without a zone it is UTC, whatever the session's zone."""
+    value = dt.datetime.fromisoformat(at) if isinstance(at, str) else at
+    value = value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value
+    since = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvasflow.functions.coords import rectangle_parts
+from canvasflow.functions.time import utc_instant
 from canvasflow.operators.ordered import with_previous
 from canvasflow.operators.prepare import painted, prepared, with_pixel
 from canvasflow.operators.ranking import count_by, global_top_k, top_k_per_group
@@ -28,7 +29,7 @@ def canvas_state_at(placements: DataFrame, at=None) -> DataFrame:
     """Each painted pixel's colour, painter and time as of ``at`` (default: the final canvas)."""
     lines = painted(placements)
     if at is not None:
-        lines = lines.where(F.col("ts") <= F.lit(at).cast("timestamp"))
+        lines = lines.where(F.col("ts") <= utc_instant(at))
     last = lines.groupBy(*PIXEL_KEYS).agg(F.max(F.struct(*PIXEL_LINE_ORDER)).alias("last"))
     return last.select("x", "y", F.col("last.pixel_color").alias("pixel_color"),
                        F.col("last.user_id").alias("user_id"), F.col("last.ts").alias("last_ts"))
@@ -70,7 +71,7 @@ def surviving_pixels(placements: DataFrame, painted_by=None) -> DataFrame:
         F.min("pixel_color").alias("lo"), F.max("pixel_color").alias("hi"), F.min("ts").alias("first_ts"))
     out = per_pixel.where(F.col("lo") == F.col("hi"))
     if painted_by is not None:
-        out = out.where(F.col("first_ts") <= F.lit(painted_by).cast("timestamp"))
+        out = out.where(F.col("first_ts") <= utc_instant(painted_by))
     return out.select("x", "y", F.col("lo").alias("pixel_color"), "first_ts")
 
 
@@ -167,7 +168,8 @@ def moderator_rectangles(placements: DataFrame) -> DataFrame:
     x0, y0, x1, y1 = rectangle_parts("coordinate")
     rect = placements.select("timestamp", "user_id", "pixel_color", x0.alias("x0"), y0.alias("y0"),
                              x1.alias("x1"), y1.alias("y1")).where(F.col("x0").isNotNull())
-    area = ((F.abs(F.col("x1") - F.col("x0")) + 1).cast("long") * (F.abs(F.col("y1") - F.col("y0")) + 1).cast("long"))
+    wide, high = (F.abs(F.col(b).cast("long") - F.col(a)) + 1 for a, b in (("x0", "x1"), ("y0", "y1")))
+    area = wide * high
     return rect.withColumn("area", area)
 
 

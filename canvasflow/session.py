@@ -41,10 +41,19 @@ def local_session(app_name: str = "canvasflow", cores: int | str = "*",
     return spark
 
 
+def submitted_session(app_name: str) -> SparkSession:
+    """The session of a submitted job: master, memory and partitions stay as given from outside."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a local one only if none is configured."""
+    """Return the session's checkpoint folder, setting a local one only on a local master without one."""
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="canvasflow-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     if spark.sparkContext.getCheckpointDir() is None:
