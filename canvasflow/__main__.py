@@ -1,7 +1,7 @@
 """Command line: ``python -m canvasflow <job> <input> <output> [tables]``.
 
 Jobs: color_usage, top_pixels, top_users, busiest_hours, top_colors_hourly,
-top_colors_csv, ingest, validate (which also needs the folder holding the
+top_colors_csv, ingest, event_reports (the first five together), validate (which also needs the folder holding the
 palette and canvas phase tables).
 """
 

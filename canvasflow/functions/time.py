@@ -11,6 +11,7 @@ on the session or machine time zone.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,9 +28,44 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_placement_time(text: Column | str) -> Column:
+#: Letters of a time pattern, with the text each stands for.
+PATTERN_FIELDS: dict[str, str] = {
+    "yyyy": r"\d{4}", "MM": r"\d{2}", "dd": r"\d{2}", "HH": r"\d{2}", "mm": r"\d{2}", "ss": r"\d{2}",
+    "SSS": r"\d{1,3}", "z": r"UTC|[+-]\d{2}:\d{2}", "X": r"Z|[+-]\d{2}:\d{2}",
+}
+
+
+def parse_with_pattern(text: Column | str, pattern: str) -> Column:
+    """The instant in ``text`` if the whole text has the form of ``pattern``, else null.
+
+    ``pattern`` is made of ``PATTERN_FIELDS``, other signs as they are, and text in
+    single quotes.  Date and time down to the second are required; without a
+    zone the time is UTC.
+    """
+    form, groups = "^", {}
+    for quoted, letters, _, sign in re.findall(r"'([^']*)'|(([A-Za-z])\3*)|([^A-Za-z'])", pattern):
+        if letters:
+            if letters not in PATTERN_FIELDS or letters in groups:
+                raise ValueError(f"cannot read {letters!r} in time pattern {pattern!r}")
+            groups[letters] = len(groups) + 1
+            form += f"({PATTERN_FIELDS[letters]})"
+        else:
+            form += re.escape(quoted or sign)
+    missing = {"yyyy", "MM", "dd", "HH", "mm", "ss"} - set(groups)
+    if missing:
+        raise ValueError(f"time pattern {pattern!r} lacks {', '.join(sorted(missing))}")
+    usual = "${yyyy}-${MM}-${dd} ${HH}:${mm}:${ss}" + (".${SSS}" if "SSS" in groups else "")
+    usual += " ${z}" if "z" in groups else " ${X}" if "X" in groups else " UTC"
+    usual = re.sub(r"\$\{(\w+)\}", lambda field: f"${groups[field[1]]}", usual)
+    c, form = _col(text), form + r"\z"
+    return F.when(c.rlike(form), F.regexp_replace(c, form, usual).try_cast("timestamp"))
+
+
+def parse_placement_time(text: Column | str, pattern: str | None = None) -> Column:
     """The instant written in ``text``, with its fraction; null when the text is not a valid time.
 
+    ``pattern`` reads logs that write time in another form (see ``parse_with_pattern``).
+
     The pattern check makes the layout strict; Spark's cast reads the zone
     suffix (`` UTC`` or `` ±HH:MM``) itself, so the instant never depends on the
     session time zone, and ``try_cast`` turns impossible dates into null under
@@ -37,6 +73,8 @@ def parse_placement_time(text: Column | str) -> Column:
     ``ts`` is used, and large inlined trees make generated code too big to be
     compiled by the JIT.
     """
+    if pattern is not None:
+        return parse_with_pattern(text, pattern)
     c = _col(text)
     return F.when(c.rlike(PLACEMENT_TIME_PATTERN), c.try_cast("timestamp"))
 

@@ -3,76 +3,55 @@
 A rectangle test is a non-equi join, which Spark can only run as a nested
 loop.  Instead each drawing is expanded to the coarse square tiles it touches
 and the placements are equi-joined on tile, then the exact bounds are checked.
-The expansion is clamped to the tiles that hold any pixel (four numbers from
-one aggregate over x and y), so an absurd rectangle cannot blow it up.  The tile list is broadcast only when a count
-shows it is small; otherwise Spark shuffles both sides on the tile (AQE splits
-a hot tile).
+Tile numbers stop at ``LAST_TILE`` on both sides of the join: everything beyond
+shares the last tile, so an absurd rectangle has no more than
+``(LAST_TILE + 1) ** 2`` tiles and no pass over the log is needed to bound it.
+The tile list holds numbers only and is broadcast when a count shows it is
+small; otherwise Spark shuffles both sides on the tile (AQE splits a hot tile).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_TILE = 64
+LAST_TILE = 63
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def normalized_regions(regions: DataFrame) -> DataFrame:
     """Regions with corners in either order turned into lo/hi bounds."""
     return regions.select(
-        "region_id", "region",
+        "region_id",
         F.least("x0", "x1").alias("rx0"), F.greatest("x0", "x1").alias("rx1"),
         F.least("y0", "y1").alias("ry0"), F.greatest("y0", "y1").alias("ry1"))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows."""
+    """Hint a broadcast only after counting that ``df``, a table of numbers, has at most ``max_rows`` rows."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def pixel_bounds(pixels: DataFrame) -> tuple | None:
-    """(min x, max x, min y, max y) of the pixels: one small aggregate, four numbers to the driver."""
-    row = pixels.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    return None if row is None or row[0] is None else tuple(row)
+def tile_of(position: str, tile: int = DEFAULT_TILE) -> Column:
+    """Number of the tile that holds a pixel position, from 0 to ``LAST_TILE``."""
+    return F.greatest(F.lit(0), F.least(F.lit(LAST_TILE), F.floor(F.col(position) / tile).cast("int")))
 
 
-def region_tiles(regions: DataFrame, bounds: tuple | None, tile: int = DEFAULT_TILE) -> DataFrame:
-    """One row per (region, tile) it overlaps, within the tile range that holds any pixel."""
-    r = normalized_regions(regions)
-    if bounds is None:
-        return r.withColumn("tx", F.lit(None).cast("long")).withColumn("ty", F.lit(None).cast("long")).where(F.lit(False))
-    lo_x, hi_x, lo_y, hi_y = (F.lit(v // tile) for v in bounds)
-    tx0 = F.greatest(F.floor(F.col("rx0") / tile), lo_x)
-    tx1 = F.least(F.floor(F.col("rx1") / tile), hi_x)
-    ty0 = F.greatest(F.floor(F.col("ry0") / tile), lo_y)
-    ty1 = F.least(F.floor(F.col("ry1") / tile), hi_y)
-    spans = r.select("*", tx0.alias("tx0"), tx1.alias("tx1"), ty0.alias("ty0"), ty1.alias("ty1")) \
-        .where((F.col("tx0") <= F.col("tx1")) & (F.col("ty0") <= F.col("ty1")))
-    return (spans.withColumn("tx", F.explode(F.sequence("tx0", "tx1")))
-            .withColumn("ty", F.explode(F.sequence("ty0", "ty1")))
-            .drop("tx0", "tx1", "ty0", "ty1"))
+def region_tiles(regions: DataFrame, tile: int = DEFAULT_TILE) -> DataFrame:
+    """One row per (region, tile) it overlaps."""
+    return (normalized_regions(regions)
+            .withColumn("tx", F.explode(F.sequence(tile_of("rx0", tile), tile_of("rx1", tile))))
+            .withColumn("ty", F.explode(F.sequence(tile_of("ry0", tile), tile_of("ry1", tile)))))
 
 
-def region_extent(regions: DataFrame) -> tuple | None:
-    """(min x, max x, min y, max y) over all regions: no pixel outside it can match any region."""
-    r = normalized_regions(regions)
-    row = r.agg(F.min("rx0"), F.max("rx1"), F.min("ry0"), F.max("ry1")).first()
-    return None if row is None or row[0] is None else tuple(row)
-
-
-def lines_in_regions(pixels: DataFrame, regions: DataFrame, tile: int = DEFAULT_TILE,
-                     bounds: tuple | None = None) -> DataFrame:
+def lines_in_regions(pixels: DataFrame, regions: DataFrame, tile: int = DEFAULT_TILE) -> DataFrame:
     """Each line with a pixel, once per region containing it (overlapping regions each count it).
 
-    ``pixels`` must have integer ``x`` and ``y``; the output adds ``region_id`` and ``region``.
-    ``bounds`` clamps the tile expansion; by default it is measured on ``pixels``
-    (batch only; a stream passes ``region_extent(regions)``).
+    ``pixels`` must have integer ``x`` and ``y``; the output adds ``region_id``.
     """
-    if bounds is None:
-        bounds = pixel_bounds(pixels.select("x", "y"))
-    tiles = broadcast_if_small(region_tiles(regions, bounds, tile))
-    keyed = pixels.withColumn("tx", F.floor(F.col("x") / tile)).withColumn("ty", F.floor(F.col("y") / tile))
+    tiles = broadcast_if_small(region_tiles(regions, tile))
+    keyed = pixels.withColumn("tx", tile_of("x", tile)).withColumn("ty", tile_of("y", tile))
     joined = keyed.join(tiles, ["tx", "ty"])
     inside = (F.col("x").between(F.col("rx0"), F.col("rx1")) & F.col("y").between(F.col("ry0"), F.col("ry1")))
     return joined.where(inside).drop("tx", "ty", "rx0", "rx1", "ry0", "ry1")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvasflow.functions.coords import rectangle_parts
-from canvasflow.functions.time import utc_instant
+from canvasflow.functions.time import hour_start, utc_instant
 from canvasflow.operators.ordered import with_previous
 from canvasflow.operators.prepare import painted, prepared, with_pixel
 from canvasflow.operators.ranking import count_by, global_top_k, top_k_per_group
@@ -40,6 +40,26 @@ FINAL_CANVAS_SQL = f"""SELECT x, y, pixel_color, user_id, ts AS last_ts FROM (
   FROM ({PAINTED_LINES}) AS q) AS r WHERE rn = 1"""
 
 
+def canvas_timelapse(placements: DataFrame) -> DataFrame:
+    """For the end of every UTC hour, the pixels whose colour differs from an hour earlier, with the new one.
+
+    Each pixel's newest row up to a frame is the canvas at that frame.
+    """
+    per_hour = painted(placements).groupBy(*PIXEL_KEYS, hour_start("ts").alias("hour")).agg(
+        F.max(F.struct(*PIXEL_LINE_ORDER)).alias("last"))
+    before = F.lag("last.pixel_color").over(Window.partitionBy(*PIXEL_KEYS).orderBy("hour"))
+    frames = per_hour.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("frame"), *PIXEL_KEYS,
+                             F.col("last.pixel_color").alias("pixel_color"), before.alias("before"))
+    return frames.where(~F.col("pixel_color").eqNullSafe(F.col("before"))).drop("before")
+
+
+CANVAS_TIMELAPSE_SQL = f"""SELECT frame, x, y, pixel_color FROM (
+  SELECT *, lag(pixel_color) OVER (PARTITION BY x, y ORDER BY frame) AS before FROM (
+    SELECT *, date_trunc('hour', ts) + INTERVAL 1 HOUR AS frame,
+           lead(ts) OVER (PARTITION BY x, y ORDER BY {PIXEL_ORDER}) AS next_ts FROM ({PAINTED_LINES}) AS q) AS l
+  WHERE next_ts IS NULL OR next_ts >= frame) AS h WHERE before IS NULL OR before <> pixel_color"""
+
+
 def final_canvas_contributors(placements: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users owning most pixels of the final canvas (owner = last painter)."""
     owners = canvas_state_at(placements).where(F.col("user_id").isNotNull())
@@ -79,11 +99,14 @@ SURVIVING_PIXELS_SQL = f"""SELECT x, y, min(pixel_color) AS pixel_color, min(ts)
 GROUP BY x, y HAVING min(pixel_color) = max(pixel_color)"""
 
 
+def pixel_keys(placements: DataFrame) -> DataFrame:
+    """The pixel of every line that has one: a narrow scan without time parsing, to find heavy pixels."""
+    return with_pixel(placements.select("coordinate")).where(F.col("x").isNotNull()).select(*PIXEL_KEYS)
+
+
 def with_changes(placements: DataFrame, **split) -> DataFrame:
     """Painted lines with ``change``: 1 when the colour differs from the pixel's previous line."""
-    lines = painted(placements)
-    # Heavy pixels are found on the coordinate column alone (a narrow scan, no time parsing).
-    keys = with_pixel(placements.select("coordinate")).where(F.col("x").isNotNull()).select(*PIXEL_KEYS)
+    lines, keys = painted(placements), pixel_keys(placements)
     ordered = with_previous(lines, PIXEL_KEYS, PIXEL_LINE_ORDER, ["pixel_color", "user_id"],
                             heavy_source=keys, **split)
     change = F.col("prev_pixel_color").isNotNull() & (F.col("pixel_color") != F.col("prev_pixel_color"))
@@ -188,6 +211,10 @@ def run_canvas_state_at(spark: SparkSession, folder: str) -> DataFrame:
     return canvas_state_at(read_placements(spark, folder))
 
 
+def run_canvas_timelapse(spark: SparkSession, folder: str) -> DataFrame:
+    return canvas_timelapse(read_placements(spark, folder))
+
+
 def run_final_canvas_contributors(spark: SparkSession, folder: str) -> DataFrame:
     return final_canvas_contributors(read_placements(spark, folder))
 

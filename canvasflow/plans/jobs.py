@@ -3,12 +3,16 @@
 These are the end-to-end forms of the reports: each reads a folder of headed
 CSV files (or a Parquet copy), runs one query from this package and writes the
 result where it is told, replacing earlier output so a rerun after a stop gives
-the same files.  ``python -m canvasflow <job> <input> <output>`` runs one.
+the same files.  What a job returns is read from storage, not computed again.
+``python -m canvasflow <job> <input> <output>`` runs one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canvasflow.plans.hourly import daily_hour_profile
 from canvasflow.plans.quality import ingest_job, validation_job
@@ -20,6 +24,8 @@ from canvasflow.plans.rankings import (
     top_pixels,
     top_users,
 )
+from canvasflow.session import scratch_path
+from canvasflow.sources.schemas import TYPED_PLACEMENT_SCHEMA
 from canvasflow.sources.sinks import write_headed_csv, write_parquet, write_per_date, write_text_lines
 from canvasflow.sources.tables import read_canvas_phases, read_palette, read_placements_csv
 
@@ -34,62 +40,65 @@ def read_log(spark: SparkSession, path: str, null_value: str | None = None) -> D
     return read_placements_csv(spark, path, null_value)
 
 
+def _written(result: DataFrame, path: str) -> DataFrame:
+    """``result`` written as Parquet to ``path`` and read from there, also when it has no rows."""
+    write_parquet(result, path)
+    return result.sparkSession.read.schema(result.schema).parquet(path)
+
+
 def color_usage_job(spark: SparkSession, input_path: str, output_path: str,
-        null_value: str | None = None) -> DataFrame:
+                    null_value: str | None = None) -> DataFrame:
     """Lines per exact colour, published as Parquet chart data."""
-    result = color_frequency(read_log(spark, input_path, null_value))
-    write_parquet(result, output_path)
-    return spark.read.parquet(output_path)
+    return _written(color_frequency(read_log(spark, input_path, null_value)), output_path)
 
 
 def top_pixels_report_job(spark: SparkSession, input_path: str, output_path: str,
-        null_value: str | None = None) -> DataFrame:
+                          null_value: str | None = None) -> DataFrame:
     """The ten most edited coordinates as ``coordinate,count`` text lines in rank order."""
-    result = top_pixels(read_log(spark, input_path, null_value))
-    write_text_lines(result, output_path, order=["position"])
-    return result
+    report = _written(top_pixels(read_log(spark, input_path, null_value)), scratch_path(spark, "top-pixels"))
+    write_text_lines(report, output_path, order=["position"])
+    return report
 
 
 def top_users_report_job(spark: SparkSession, input_path: str, output_path: str,
-        null_value: str | None = None) -> DataFrame:
+                         null_value: str | None = None) -> DataFrame:
     """The ten most active users as ``user_id,count`` text lines in rank order."""
-    result = top_users(read_log(spark, input_path, null_value))
-    write_text_lines(result, output_path, order=["position"])
-    return result
+    report = _written(top_users(read_log(spark, input_path, null_value)), scratch_path(spark, "top-users"))
+    write_text_lines(report, output_path, order=["position"])
+    return report
 
 
 def busiest_hours_job(spark: SparkSession, input_path: str, output_path: str,
-        null_value: str | None = None) -> DataFrame:
+                      null_value: str | None = None) -> DataFrame:
     """24 zero-filled hourly counts per date, one output folder per date."""
     result = daily_hour_profile(read_log(spark, input_path, null_value))
     write_per_date(result, output_path)
-    return spark.read.parquet(output_path)
+    return spark.read.schema(result.schema).parquet(output_path).select(*result.columns)
 
 
 def top_colors_hourly_job(spark: SparkSession, input_path: str, output_path: str,
-        null_value: str | None = None) -> DataFrame:
+                          null_value: str | None = None) -> DataFrame:
     """The hourly top-ten colour series with display colour and marker, as Parquet chart data.
 
     An input with no timed lines gives an empty table with the full schema.
     """
-    result = color_time_series(read_log(spark, input_path, null_value))
-    write_parquet(result, output_path)
-    return spark.read.parquet(output_path)
+    return _written(color_time_series(read_log(spark, input_path, null_value)), output_path)
 
 
 def top_colors_csv_export_job(spark: SparkSession, input_path: str, output_path: str,
-        null_value: str | None = None) -> DataFrame:
+                              null_value: str | None = None) -> DataFrame:
     """The hourly top ten before null buckets are removed, as ordered headed CSV."""
-    result = top_colors_per_hour_export(read_log(spark, input_path, null_value))
-    write_headed_csv(result, output_path, order=export_order())
-    return result
+    report = _written(top_colors_per_hour_export(read_log(spark, input_path, null_value)),
+                      scratch_path(spark, "top-colors"))
+    write_headed_csv(report, output_path, order=export_order())
+    return report
 
 
 def ingest_placements_job(spark: SparkSession, input_path: str, output_path: str,
-        null_value: str | None = None) -> DataFrame:
+                          null_value: str | None = None) -> DataFrame:
     """The typed table, partitioned by UTC date."""
     ingest_job(read_log(spark, input_path, null_value), output_path)
-    return spark.read.parquet(output_path)
+    return spark.read.schema(TYPED_PLACEMENT_SCHEMA).parquet(output_path).select(*TYPED_PLACEMENT_SCHEMA.names)
 
 
 def validate_placements_job(spark: SparkSession, input_path: str, output_path: str, tables: str,
@@ -100,7 +109,29 @@ def validate_placements_job(spark: SparkSession, input_path: str, output_path: s
     """
     validation_job(read_log(spark, input_path, null_value), read_palette(spark, tables), read_canvas_phases(spark, tables),
                    f"{output_path}/clean", f"{output_path}/quarantine")
-    return spark.read.parquet(f"{output_path}/quarantine")
+    return spark.read.schema("timestamp string, user_id string, pixel_color string, coordinate string, reason string") \
+        .parquet(f"{output_path}/quarantine")
+
+
+#: The reports of an event: name, job and the column that holds counts.
+EVENT_REPORTS = {
+    "color_usage_report": (color_usage_job, "count"),
+    "top_pixels_report": (top_pixels_report_job, "count"),
+    "top_users_report": (top_users_report_job, "count"),
+    "busiest_hours_report": (busiest_hours_job, "activity_count"),
+    "top_colors_hourly_report": (top_colors_hourly_job, "count"),
+}
+
+
+def publish_event_reports_job(spark: SparkSession, input_path: str, output_path: str,
+                              null_value: str | None = None) -> DataFrame:
+    """Publishes every event report to a folder of its own: (report, rows, placements) as published."""
+    published = [
+        job(spark, input_path, f"{output_path}/{name}", null_value).agg(
+            F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(count), F.lit(0)).cast("long").alias("placements"))
+        for name, (job, count) in EVENT_REPORTS.items()]
+    return reduce(DataFrame.unionByName, published)
 
 
 JOBS = {
@@ -111,5 +142,5 @@ JOBS = {
     "top_colors_hourly": top_colors_hourly_job,
     "top_colors_csv": top_colors_csv_export_job,
     "ingest": ingest_placements_job,
+    "event_reports": publish_event_reports_job,
 }
-

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from canvasflow.operators.ordered import DETECT, find_heavy_keys, with_previous
 from canvasflow.operators.prepare import prepared
 from canvasflow.operators.ranking import count_by, top_k_per_group
 from canvasflow.operators.regions import lines_in_regions
-from canvasflow.plans.sqlparts import PREPARED_PLACEMENTS
+from canvasflow.plans.canvas import CHANGES_SQL, PIXEL_KEYS, PIXEL_LINE_ORDER, pixel_keys, with_changes
+from canvasflow.plans.sqlparts import PIXEL_ORDER, PREPARED_PLACEMENTS
 from canvasflow.sources.tables import read_placements, read_regions
 
 
@@ -73,6 +75,46 @@ REGION_TOP_USERS_SQL = f"""SELECT region_id, position, user_id, placements FROM
         WHERE user_id IS NOT NULL GROUP BY 1, 2) AS c) AS r WHERE position <= 3"""
 
 
+def drawing_repairs(placements: DataFrame, regions: DataFrame, heavy=DETECT) -> DataFrame:
+    """Every region: colour changes inside it, how many the pixel's next change undid, and the median time to it.
+
+    The median is the least repair time that at least half of the repairs do not exceed.
+    """
+    if isinstance(heavy, str):
+        heavy = find_heavy_keys(pixel_keys(placements), PIXEL_KEYS)
+    changes = with_changes(placements, heavy=heavy).where(F.col("change") == 1).select(
+        *PIXEL_KEYS, *PIXEL_LINE_ORDER, F.col("prev_pixel_color").alias("replaced"))
+    following = with_previous(changes, PIXEL_KEYS, PIXEL_LINE_ORDER, ["ts", "replaced"], heavy=heavy)
+    # A repair is counted at the change that brings the colour back: the pixel, so the region, is the same.
+    repair = F.when(F.col("pixel_color") == F.col("prev_replaced"), F.unix_micros("ts") - F.unix_micros("prev_ts"))
+    times = lines_in_regions(following.select(*PIXEL_KEYS, repair.alias("us")), regions).groupBy("region_id", "us").agg(
+        F.count(F.lit(1)).alias("n"))
+    by_time = Window.partitionBy("region_id").orderBy(F.col("us").asc_nulls_last())
+    repairs = F.when(F.col("us").isNotNull(), F.col("n"))
+    ranked = times.withColumn("upto", F.sum("n").over(by_time)).withColumn(
+        "repairs", F.sum(repairs).over(Window.partitionBy("region_id")))
+    per_region = ranked.groupBy("region_id").agg(
+        F.sum("n").alias("changes"), F.sum(repairs).alias("repaired"),
+        (F.min(F.when(F.col("upto") * 2 >= F.col("repairs"), F.col("us"))) / F.lit(1_000_000.0)).alias("median_seconds"))
+    return regions.select("region_id").join(per_region, "region_id", "left").select(
+        "region_id", F.coalesce("changes", F.lit(0)).cast("long").alias("changes"),
+        F.coalesce("repaired", F.lit(0)).cast("long").alias("repaired"), "median_seconds")
+
+
+DRAWING_REPAIRS_SQL = f"""WITH changed AS (SELECT * FROM ({CHANGES_SQL}) AS c WHERE change = 1),
+followed AS (SELECT x, y, prev, ts, lead(pixel_color) OVER w AS next_color, lead(ts) OVER w AS next_ts
+             FROM changed WINDOW w AS (PARTITION BY x, y ORDER BY {PIXEL_ORDER})),
+timed AS (SELECT x, y, CASE WHEN next_color = prev THEN (epoch_us(next_ts) - epoch_us(ts)) / 1000000.0 END AS seconds FROM followed)
+SELECT r.region_id, count(t.x) AS changes, count(t.seconds) AS repaired,
+       CAST(quantile_disc(t.seconds, 0.5) AS DOUBLE) AS median_seconds
+FROM regions AS r LEFT JOIN timed AS t ON t.x BETWEEN least(r.x0, r.x1) AND greatest(r.x0, r.x1)
+ AND t.y BETWEEN least(r.y0, r.y1) AND greatest(r.y0, r.y1) GROUP BY r.region_id"""
+
+
+def run_drawing_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    return drawing_repairs(read_placements(spark, folder), read_regions(spark, folder))
+
+
 def run_region_participation(spark: SparkSession, folder: str) -> DataFrame:
     return region_participation(read_placements(spark, folder), read_regions(spark, folder))
 

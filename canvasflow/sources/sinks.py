@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 
 def write_text_lines(df: DataFrame, path: str, line: str = "line", order: list[str] | None = None) -> None:
-    """One line per row, no header, in ``order``; replaces ``path``."""
+    """One line per row, no header, in ``order`` across the part files; replaces ``path``."""
     out = df.orderBy(*order) if order else df
-    out.select(F.col(line)).coalesce(1).write.mode("overwrite").text(path)
+    out.select(F.col(line)).write.mode("overwrite").text(path)
 
 
 def write_headed_csv(df: DataFrame, path: str, order: list | None = None) -> None:
@@ -35,5 +35,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_per_date(df: DataFrame, path: str, date_col: str = "date") -> None:
-    """One output folder per date (``date=yyyy-MM-dd``) under ``path``; replaces the whole run's output."""
-    df.repartition(date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
+    """One output folder per date (``date=yyyy-MM-dd``) under ``path``; replaces the whole run's output.
+
+    Rows of one date go to one task unless they are many.
+    """
+    df.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)

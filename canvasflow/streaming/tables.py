@@ -1,82 +1,107 @@
-"""Versioned result tables updated in place from micro-batches.
-
-Plain Parquet has no row-level update, so a keyed table is kept as a sequence
-of versions ``<path>/v=<epoch>``: each micro-batch writes the new version from
-the previous one with the batch's rows replacing those with equal keys
-(null keys match null keys).  A micro-batch that is replayed after a failure
-rewrites the same version from the same inputs, so the result is exactly-once.
-Readers take the newest complete version.  (With a table format that supports
-``MERGE INTO`` this is a single statement; the logic is the same.)
-"""
-
-from __future__ import annotations
-
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-VERSION_PREFIX = "v="
-
-
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Complete versions under ``path`` (those with a success marker), ascending.
-
-    Listing goes through Hadoop's FileSystem, so any scheme the cluster can
-    read (local, HDFS, object stores) works.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+"""Result tables kept up to date from micro-batches.
 
+Plain Parquet has no row-level update, so a table is divided into *parts* (an
+hour, a date, a hash bucket of the key) and a batch rewrites only the parts it
+touches: ``<path>/v=<batch>/part=<part>``.  A reader takes each part's newest
+complete version.  A batch that is replayed after a failure starts from the
+versions before it and writes the same files again, so every line counts once.
 
-def version_path(path: str, epoch: int) -> str:
-    return f"{path.rstrip('/')}/{VERSION_PREFIX}{epoch:012d}"
-
-
-def read_latest(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest complete version (older than ``before`` when given), or an empty table."""
-    done = [v for v in versions(spark, path) if before is None or v < before]
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(path, done[-1]))
-
-
-def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def merge_batch(batch: DataFrame, epoch: int, path: str, keys: Sequence[str],
-                delete_keys: DataFrame | None = None) -> None:
-    """Writes version ``epoch``: the previous version with rows keyed like ``batch`` replaced.
-
-    Rows whose key is in ``delete_keys`` (optional) are removed as well.
-    """
-    current = read_latest(batch.sparkSession, path, batch.schema, before=epoch)
-    drop = batch.select(*keys)
-    if delete_keys is not None:
-        drop = drop.unionByName(delete_keys.select(*keys))
-    kept = current.join(drop, _same_key(current, drop, keys), "left_anti")
-    kept.unionByName(batch).write.mode("overwrite").parquet(version_path(path, epoch))
+Superseded versions are deleted once two newer ones of the part exist, so a
+reader that has just listed the table still finds its files.  Only versions
+written by the running job are deleted; those of earlier runs stay.
+"""
 
+from __future__ import annotations
 
-def replace_groups(batch: DataFrame, epoch: int, path: str, group: Sequence[str],
-                   touched: DataFrame | None = None) -> None:
-    """Writes version ``epoch``: all rows of every touched group replaced by the batch's rows.
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+PART = "part"
+_HELD = "_held"
+
+
+class PartedTable:
+    """A table at ``path`` whose rows belong to the part that ``part`` computes from their columns."""
+
+    def __init__(self, path: str, schema: StructType, part: Column) -> None:
+        self.path, self.schema, self.part = path.rstrip("/"), schema, part.cast("string")
+        self._written: set[tuple[int, str]] = set()
+
+    def _listed(self, spark: SparkSession, names: str) -> list[str]:
+        """Files or folders matching ``names``, relative to the table; any file system of the cluster works."""
+        pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{names}")
+        found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return ["/".join(status.getPath().toString().split("/")[-2:]) for status in found or []]
+
+    def versions(self, spark: SparkSession, before: int | None = None) -> dict[str, list[int]]:
+        """Each part's complete versions, oldest first."""
+        complete = {name.split("/")[0] for name in self._listed(spark, "v=*/_SUCCESS")}
+        parts: dict[str, list[int]] = {}
+        for name in sorted(self._listed(spark, f"v=*/{PART}=*")):
+            version, part = name.split("/")
+            if version in complete and (before is None or int(version[2:]) < before):
+                parts.setdefault(part[len(PART) + 1:], []).append(int(version[2:]))
+        return parts
+
+    def _folder(self, version: int, part: str = "") -> str:
+        return f"{self.path}/v={version:012d}" + (f"/{PART}={part}" if part else "")
+
+    def read(self, spark: SparkSession, before: int | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The newest rows of all parts, or of ``parts``, as they stood before batch ``before``."""
+        known = self.versions(spark, before)
+        wanted = known if parts is None else [p for p in parts if p in known]
+        folders = [self._folder(known[p][-1], p) for p in wanted]
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        stored = StructType([*self.schema.fields, StructField(_HELD, BooleanType())])
+        return spark.read.schema(stored).parquet(*folders).where(_HELD).drop(_HELD)
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self.part).distinct().collect()]
+
+    def write(self, rows: DataFrame, batch: int, parts: list[str]) -> None:
+        """Replaces ``parts``, which hold all of ``rows``, by version ``batch``; a part may become empty."""
+        spark = rows.sparkSession
+        fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        held = rows.select(*fields, F.lit(True).alias(_HELD), self.part.alias(PART))
+        # One row without content marks each part as written, also when it has no other row.
+        marks = spark.createDataFrame([(p,) for p in parts], StructType([StructField(PART, StringType())]))
+        marks = marks.withColumn(_HELD, F.lit(False))
+        (held.unionByName(marks, allowMissingColumns=True).hint("rebalance", PART)
+         .write.mode("overwrite").partitionBy(PART).parquet(self._folder(batch)))
+        self._written.update((batch, p) for p in parts)
+        self._delete_superseded(spark, parts)
+
+    def update(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Rewrites the parts that ``rows`` touch from their old and new rows; returns the parts."""
+        rows = rows.persist()
+        try:
+            parts = self.parts_of(rows)
+            old = self.read(rows.sparkSession, batch, parts)
+            self.write(combine(old.unionByName(rows.select(*self.schema.names))), batch, parts)
+        finally:
+            rows.unpersist()
+        return parts
+
+    def _delete_superseded(self, spark: SparkSession, parts: list[str]) -> None:
+        known = self.versions(spark)
+        for part in parts:
+            for version in known[part][:-2]:
+                if (version, part) in self._written:
+                    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder(version, part))
+                    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+                    self._written.discard((version, part))
+
+
+def hashed(count: int, *keys: str) -> Column:
+    """One of ``count`` parts by the hash of the keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(count))
+
+
+def summed(keys: list[str], value: str) -> Callable[[DataFrame], DataFrame]:
+    """Combines old and new rows by adding up ``value`` for each key."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(value).alias(value))
 
-    ``touched`` defaults to the groups present in ``batch``; pass it when a
-    group may end up with no rows at all.
-    """
-    current = read_latest(batch.sparkSession, path, batch.schema, before=epoch)
-    groups = (touched if touched is not None else batch).select(*group).distinct()
-    kept = current.join(groups, _same_key(current, groups, group), "left_anti")
-    kept.unionByName(batch).write.mode("overwrite").parquet(version_path(path, epoch))

@@ -3,9 +3,14 @@ resume after a restart with the batch result.  Input rows are made up."""
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from canvasflow.plans import behaviour, canvas, hourly, jobs, rankings
 from canvasflow.sources.tables import read_placements_csv
 from canvasflow.streaming import jobs as streams
+from canvasflow.streaming.tables import PartedTable, summed
 from tests.conftest import assert_same_rows, duck_rows
 
 HEADER = "timestamp,user_id,pixel_color,coordinate\n"
@@ -66,6 +71,84 @@ def test_header_binds_by_name(spark, tmp_path):
         "2022-04-01 12:00:00 UTC", "u1", "#000000", "1,1")
 
 
+SWAPPED = "coordinate,pixel_color,extra,user_id,timestamp\n\"1,1\",#000000,x,u9,2022-04-01 12:00:00 UTC\n"
+
+
+def test_files_of_one_folder_may_order_columns_differently(spark, tmp_path):
+    _land(str(tmp_path / "in"), "a.csv", FILE_A)
+    _land(str(tmp_path / "in"), "b.csv", SWAPPED)
+    _land(str(tmp_path / "in"), "empty.csv", "")
+    rows = read_placements_csv(spark, str(tmp_path / "in")).collect()
+    assert len(rows) == 6
+    assert ("2022-04-01 12:00:00 UTC", "u9", "#000000", "1,1") in [tuple(r) for r in rows]
+
+
+def test_a_file_without_a_column_is_an_error(spark, tmp_path):
+    _land(str(tmp_path / "in"), "a.csv", FILE_A)
+    _land(str(tmp_path / "in"), "b.csv", "timestamp,user_id,pixel_color\n2022-04-01 12:00:00 UTC,u1,#000000\n")
+    with pytest.raises(ValueError, match="coordinate"):
+        read_placements_csv(spark, str(tmp_path / "in"))
+
+
+def test_reports_of_a_log_without_valid_times_are_empty(spark, tmp_path):
+    _land(str(tmp_path / "in"), "a.csv", HEADER + 'not a time,u3,#000000,"2,2"\n')
+    got = jobs.publish_event_reports_job(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert {r.report: (r.rows, r.placements) for r in got} == {
+        "color_usage_report": (1, 1), "top_pixels_report": (1, 1), "top_users_report": (1, 1),
+        "busiest_hours_report": (0, 0), "top_colors_hourly_report": (0, 0)}
+
+
+def test_stream_keeps_empty_text_and_binds_columns_by_name(spark, tmp_path):
+    inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
+    trigger = streams.Trigger(null_value="\\N")
+    _land(inbox, "a.csv", HEADER + '2022-04-01 12:00:00 UTC,\\N,#000000,""\n')
+    _land(inbox, "b.csv", SWAPPED)
+    streams.run_until_done(streams.start_ingest(spark, inbox, out, ckpt, trigger=trigger))
+    rows = {(r.user_id, r.pixel_color, r.coordinate) for r in streams.read_ingest(spark, out).collect()}
+    assert rows == {(None, "#000000", ""), ("u9", "#000000", "1,1")}
+
+
+def test_only_touched_parts_are_rewritten_and_a_replay_changes_nothing(spark, tmp_path):
+    schema = StructType.fromDDL("pixel_color string, count bigint")
+    table = PartedTable(str(tmp_path / "t"), schema, F.substring("pixel_color", 1, 1))
+
+    def add(rows, batch):
+        table.update(spark.createDataFrame(rows, schema), batch, summed(["pixel_color"], "count"))
+
+    add([("a1", 1), ("b1", 2)], 0)
+    add([("a1", 4), ("a2", 1)], 1)
+    add([("a1", 4), ("a2", 1)], 1)
+    assert table.versions(spark) == {"a": [0, 1], "b": [0]}
+    assert_same_rows(table.read(spark), [("a1", 5), ("a2", 1), ("b1", 2)])
+    add([("a1", 1)], 2)
+    assert table.versions(spark) == {"a": [1, 2], "b": [0]}
+    table.write(spark.createDataFrame([], schema), 3, ["b"])
+    assert_same_rows(table.read(spark), [("a1", 6), ("a2", 1)])
+
+
+def test_a_clock_far_ahead_changes_no_other_alert(spark, tmp_path):
+    inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
+    # Made-up lines: the second file holds one time a month ahead, the third goes on where the first ended.
+    for name, times in (("a", ["01 12:00:00"]), ("b", ["30 12:00:00"]), ("c", ["01 12:01:00", "01 13:00:00"]),
+                        ("d", ["01 12:59:00"])):
+        _land(inbox, f"{name}.csv", HEADER + "".join(f'2022-04-{t} UTC,u1,#000000,"1,1"\n' for t in times))
+        streams.run_until_done(streams.start_cooldown_alerts(spark, inbox, out, ckpt))
+    alerts = [(r.prev_ts.strftime("%H:%M"), r.ts.strftime("%H:%M")) for r in
+              streams.read_cooldown_alerts(spark, out).orderBy("ts").collect()]
+    assert alerts == [("12:00", "12:01"), ("12:59", "13:00")]
+
+
+def test_a_clock_far_ahead_closes_no_hour(spark, tmp_path):
+    inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
+    # Made-up lines: one time a month ahead among those of hour 10, then more of hour 10 and hour 14.
+    for name, times in (("a", ["01 10:00:00", "01 10:01:00", "30 12:00:00"]), ("b", ["01 10:30:00", "01 14:00:00"])):
+        _land(inbox, f"{name}.csv", HEADER + "".join(f'2022-04-{t} UTC,u1,#000000,"1,1"\n' for t in times))
+        streams.run_until_done(streams.start_hourly_activity_watermarked(spark, inbox, out, ckpt))
+    closed = [(r.hour_start.hour, r.activity_count) for r in streams.read_hourly_activity_watermarked(spark, out).collect()]
+    assert closed == [(10, 3)]
+    assert [(r.hour_start.day, r.activity_count) for r in streams.read_hours_ahead(spark, out).collect()] == [(30, 1)]
+
+
 def _restart(spark, tmp_path, start):
     inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
     _land(inbox, "a.csv", FILE_A)
@@ -137,7 +220,7 @@ def test_watermark_closes_hours_and_drops_too_late_lines(spark, tmp_path):
     inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
 
     def start():
-        return streams.start_hourly_activity_watermarked(spark, inbox, out, ckpt, lateness="1 hour")
+        return streams.start_hourly_activity_watermarked(spark, inbox, out, ckpt, lateness_hours=1)
 
     # Made-up lines: two in hour 10, then time moves to 13:30, which closes hours up to 12:00.
     _land(inbox, "a.csv", HEADER + '2022-04-01 10:05:00 UTC,u1,#000000,"1,1"\n'
