@@ -111,5 +111,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         delta, dangling = row[0], row[1] or 0.0
         scores = scores.drop("old")
         if delta < tol:
-            break
-    return scores.select("node", "score")
+            return scores.select("node", "score")
+    raise RuntimeError(f"scores still change by {delta:.2g} after {max_iter} rounds")

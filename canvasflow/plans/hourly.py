@@ -8,7 +8,7 @@ never by the number of placements.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvasflow.functions.coords import pixel_x, pixel_y
@@ -87,11 +87,12 @@ WHERE r <= 1"""
 
 def _gap_free_hours(counts: DataFrame, value: str) -> DataFrame:
     """``counts`` (hour_start, value) completed with 0 for every hour between its first and last."""
-    bounds = counts.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    grid = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
-        F.lit(0).cast("long").alias(value))
-    return counts.unionByName(grid).groupBy("hour_start").agg(F.sum(value).cast("long").alias(value))
+    hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("hour_start").over(Window.orderBy("hour_start"))  # one row for each active hour
+    until = F.coalesce(following - hour, F.col("hour_start"))
+    filled = counts.withColumn("_until", until).select(
+        F.posexplode(F.sequence("hour_start", "_until", hour)).alias("_at", "hour_start"), value)
+    return filled.select("hour_start", F.when(F.col("_at") == 0, F.col(value)).otherwise(0).cast("long").alias(value))
 
 
 def activity_timeline(placements: DataFrame) -> DataFrame:
@@ -209,10 +210,6 @@ def run_daily_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     return daily_hour_profile(read_placements(spark, folder))
 
 
-def run_busiest_hours_report(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_hour_profile(read_placements(spark, folder))
-
-
 def run_peak_hours_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return peak_hours_per_day(read_placements(spark, folder))
 
