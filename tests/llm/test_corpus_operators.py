@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -231,6 +232,30 @@ def test_licenses(spark):
         (1, "text", "MIT"), (2, "text", "MIT"), (3, "line", "MIT")}
 
 
+def _found_texts(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licenses(rows, license_scan.known_licenses(spark)).where("unit = 'text'").collect()
+    return {(r.doc_id, r.license) for r in found}
+
+
+def test_license_texts_at_any_line_width(spark):
+    texts, expected = [], []
+    for name, text in TEXTS.items():
+        title, _, rest = text.strip().partition("\n\n")
+        notices = ["Copyright (c) 2020 A. Person", "Copyright Example, Inc. and contributors", "© 2020 A. Person"]
+        copies = [text] + [f"{title}\n\n{n}\n\n{rest}" for n in notices if name in ("MIT", "ISC", "BSD-3-Clause")]
+        for copy in copies:
+            for width in (*range(20, 121, 1 if len(copy) < 3000 else 9), 10 ** 6):
+                texts.append("\n\n".join(textwrap.fill(" ".join(p.split()), width, break_long_words=False)
+                                         for p in copy.split("\n\n")))
+                expected.append(name)
+            texts.append(" ".join(copy.split()))
+            expected.append(name)
+    assert _found_texts(spark, texts) == set(enumerate(expected))
+    mit = TEXTS["MIT"].removeprefix("MIT License").strip()
+    assert _found_texts(spark, [f"Copyright 2020 A. Person. You must not sell it. {mit}"]) == set()
+
+
 def test_segments_are_maximal():
     rng = random.Random(2)
     for _ in range(200):
