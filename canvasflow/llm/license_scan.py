@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvasflow.llm.common import read_table, whole_text
-from canvasflow.llm.license_texts import NOTICES, TEXTS
+from canvasflow.llm.license_texts import NOTICES, TEXTS, forms
 
 #: Spellings that mean the same, in lower case, with the one that stands for them.
 SPELLINGS: dict[str, str] = {
@@ -73,8 +73,9 @@ def digest(canonical: Column) -> Column:
 
 def known_licenses(spark: SparkSession, texts: dict[str, str] | None = None,
                    notices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    """(digest, unit, license) of the known texts and notices; a few hundred bytes for each."""
-    rows = [("text", name, text) for name, text in (TEXTS if texts is None else texts).items()]
+    """(digest, unit, license) of the known texts, in all their forms, and notices."""
+    rows = [("text", name, form) for name, text in (TEXTS if texts is None else texts).items()
+            for form in sorted(forms(name, text))]
     rows += [("line", name, text) for name, of in (NOTICES if notices is None else notices).items() for text in of]
     table = spark.createDataFrame(rows, "unit string, license string, text string")
     return table.select(digest(canonical_text(canonical_lines("text"))).alias("digest"), "unit",

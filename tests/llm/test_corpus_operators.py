@@ -238,6 +238,18 @@ def _found_texts(spark, texts):
     return {(r.doc_id, r.license) for r in found}
 
 
+def test_every_common_license_text(spark):
+    names = ["MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "BSL-1.0", "CC0-1.0", "GPL-2.0",
+             "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense", "Zlib"]
+    assert _found_texts(spark, [TEXTS[n] for n in names]) == set(enumerate(names))
+    mit = TEXTS["MIT"].removeprefix("MIT License")
+    bsd = TEXTS["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor").replace("1. ", "* ")
+    apache = TEXTS["Apache-2.0"].partition("APPENDIX")[0]
+    copies = [mit, "The MIT License (MIT)\n\nCopyright (c) 2020 A. Person" + mit, apache,
+              bsd.replace("2. ", "* ").replace("3. ", "* ")]
+    assert _found_texts(spark, copies) == {(0, "MIT"), (1, "MIT"), (2, "Apache-2.0"), (3, "BSD-3-Clause")}
+
+
 def test_license_texts_at_any_line_width(spark):
     texts, expected = [], []
     for name, text in TEXTS.items():
