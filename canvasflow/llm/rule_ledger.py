@@ -93,14 +93,18 @@ def mask(rules: tuple[str, ...]) -> int:
     return sum(1 << names.index(r) for r in rules)
 
 
-def ledger(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its id, all measurements and the bits of the rules that it fails."""
-    measured = measure(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")))
-    flat = measured.select("doc_id", "measures.*")
+def failures() -> Column:
+    """The bits of the rules that a row of measurements fails."""
     failed = F.lit(0)
     for bit, condition in enumerate(RULES.values()):
         failed = failed.bitwiseOR(F.when(F.expr(condition), 1 << bit).otherwise(0))
-    return flat.withColumn("failed", failed)
+    return failed
+
+
+def ledger(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: its id, all measurements and the bits of the rules that it fails."""
+    measured = measure(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")))
+    return measured.select("doc_id", "measures.*").withColumn("failed", failures())
 
 
 def passes(policy: str) -> Column:
@@ -125,14 +129,11 @@ def ablation(rows: DataFrame, policy: str) -> DataFrame:
 
 def keep_passing(docs: DataFrame, policy: str = "v1", text: str = "text") -> DataFrame:
     """``docs`` with all its columns, without the documents that the policy rejects."""
-    keep = F.lit(True)
-    for rule in POLICIES[policy]:
-        keep = keep & ~F.expr(RULES[rule])
     names = [f.name for f in measure(docs.select(text), text).schema["measures"].dataType]
     measured = measure(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                                    F.col(f"`{text}`").alias("text")))
     flat = measured.select("row", *[F.col(f"measures.{n}").alias(n) for n in names])
-    return flat.where(keep).select("row.*")
+    return flat.withColumn("failed", failures()).where(passes(policy)).select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,6 +136,8 @@ def test_policies_read_the_ledger(docs):
     kept = rule_ledger.keep_passing(docs)
     assert kept.columns == docs.columns
     assert kept.count() == ledger.where(rule_ledger.passes("v1")).count()
+    plan = kept._jdf.queryExecution().analyzed().toString()
+    assert f"& {rule_ledger.mask(rule_ledger.POLICIES['v1'])}) = 0" in plan
     rejected = {r.rule: r.rejected for r in rule_ledger.ablation(ledger, "v1").collect()}
     assert rejected["too_short"] == ledger.where("n_words < 10").count()
 
