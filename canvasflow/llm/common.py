@@ -27,6 +27,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str, purpose: str) -> DataFrame:
+    """``df`` stored with a column ``name`` that tells its rows apart, whatever ids they have."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), purpose)
+
+
 def whole_text(text: str | Column) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

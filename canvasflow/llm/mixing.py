@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvasflow.llm.common import WORD, read_table, running_total, stored, whole_text
+from canvasflow.llm.common import WORD, numbered, read_table, running_total, stored, whole_text
 
 #: A source may be repeated up to so many times.
 MAX_EPOCHS = 3
@@ -61,11 +61,17 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     ``taken`` is how many words the mix takes of the document, repeats counted,
     ``copies`` how many times the whole document goes into the written mix.
     """
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"))
+    return _plan(docs, doc_id, text, source, weights, max_epochs, seed, [])
+
+
+def _plan(docs: DataFrame, doc_id: str, text: str, source: str, weights: tuple[int, ...], max_epochs: int, seed: int,
+          row: list[str]) -> DataFrame:
+    """The plan, with the columns ``row`` of ``docs`` that tell equal ids apart."""
+    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"), *row)
     sized = stored(sized.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id")), "document-sizes")
     sums = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
-    placed = running_total(sized, "size", [F.col("_key"), F.col("doc_id"), F.col("size")], ["source"], "_before",
-                           "mix-order")
+    placed = running_total(sized, "size", [F.col("_key"), F.col("doc_id"), F.col("size"), *map(F.col, row)], ["source"],
+                           "_before", "mix-order")
     goals = F.broadcast(targets(sums, weights, max_epochs).withColumnRenamed("source", "_source"))
     joined = placed.join(goals, F.col("source").eqNullSafe(F.col("_source")))
     budget = F.round("target").cast("long")
@@ -73,18 +79,16 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     last = F.greatest(F.lit(0), F.least(F.col("size"), budget - epochs * F.col("source_size") - F.col("_before")))
     return joined.select(
         "doc_id", "source", "size", "source_size", "target", (epochs * F.col("size") + last).alias("taken"),
-        (epochs + (last * 2 > F.col("size")).cast("long")).cast("int").alias("copies"))
+        (epochs + (last * 2 > F.col("size")).cast("long")).cast("int").alias("copies"), *row)
 
 
 def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
           weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
-    """The mix itself: ``docs`` with all its columns, each document as often as its source's budget asks.
-
-    Ids should be unique: the copies of an id that repeats are those of its first row.
-    """
-    plan = plan_mix(docs, doc_id, text, source, weights, max_epochs, seed)
-    copies = (plan.groupBy(F.col("doc_id").alias("_doc")).agg(F.min("copies").alias("_copies")).where("_copies > 0"))
-    return (docs.join(copies, F.col(f"`{doc_id}`").eqNullSafe(F.col("_doc")))
+    """The mix itself: ``docs`` with all its columns, each row as often as its source's budget asks."""
+    rows = numbered(docs, "_row", "numbered-documents")
+    copies = _plan(rows, doc_id, text, source, weights, max_epochs, seed, ["_row"]).where("copies > 0").select(
+        "_row", F.col("copies").alias("_copies"))
+    return (rows.join(copies, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 

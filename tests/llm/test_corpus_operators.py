@@ -161,6 +161,14 @@ def test_mix_meets_every_target(docs):
     assert all(abs(sources[s][1] - min(3 * sources[s][0], low * weights[s])) < 1e-3 for s in names)
 
 
+def test_mix_counts_each_row(spark):
+    rows = [(None if i % 2 else 1, f"{i} " + "word " * (i % 5), f"s{i % 3}") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = {r.source: r.n for r in mixing.plan_mix(docs).groupBy("source").agg(F.sum("copies").alias("n")).collect()}
+    written = Counter(r.source for r in mixing.mixed(docs).collect())
+    assert written == planned and min(planned.values()) > 0
+
+
 def test_archive_round_trip(spark):
     rng = random.Random(5)
     html = [f"<p>{i % 7} é " + "x" * rng.randint(0, 4000) + "</p>" for i in range(40)]
