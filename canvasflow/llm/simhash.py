@@ -127,19 +127,31 @@ def links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .where(F.bit_count(difference) <= max_bits).select("src", "dst").distinct())
 
 
+def _grouped(printed: DataFrame, max_bits: int) -> DataFrame:
+    """The stored rows ``printed(doc_id, fp, ...)`` with ``component_id`` and ``stays``, true for one row of each group."""
+    marked = stored(mark_copies(printed, "fp", "doc_id"), "same-fingerprint")
+    nodes = marked.where("kept").select(F.col("fp").alias("id"), "fp", "keep_id")
+    edges = stored(links(nodes, max_bits), "fingerprint-links")
+    linked = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
+    components = stored(connected_components(linked, edges).join(nodes, "id").select("id", "component", "keep_id"),
+                        "fingerprint-components")
+    first = F.min(F.struct(F.col("keep_id").isNull(), "keep_id", "id")).alias("first")
+    firsts = stored(components.groupBy("component").agg(first), "first-of-components")
+    named = components.join(firsts, "component").select(
+        F.col("id").alias("_fp"), F.col("first.keep_id").alias("_component"),
+        (F.col("first.id") == F.col("id")).alias("_first"))
+    return (marked.join(named, marked["fp"] == named["_fp"], "left")
+            .withColumn("component_id", F.coalesce("_component", "keep_id"))
+            .withColumn("stays", F.col("kept") & F.coalesce("_first", F.lit(True))))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id): every row's fingerprint in hex and its group's smallest id."""
     printed = stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle_words).alias("fp")),
                      "fingerprints")
-    marked = stored(mark_copies(printed, "fp", "doc_id").select("doc_id", "fp", "keep_id", "kept"), "same-fingerprint")
-    nodes = marked.where(F.col("kept") & F.col("keep_id").isNotNull()).select(F.col("keep_id").alias("id"), "fp")
-    edges = stored(links(nodes, max_bits), "fingerprint-links")
-    linked = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
-    components = stored(connected_components(linked, edges), "fingerprint-components")
-    return (marked.join(components, marked["keep_id"] == components["id"], "left")
-            .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
-                    F.coalesce("component", "keep_id").alias("component_id")))
+    return _grouped(printed, max_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -100,6 +100,23 @@ def test_near_duplicates_equal_brute_force(docs):
     assert all(r.component_id == group[int(r.fingerprint, 16)] for r in rows)
 
 
+def _linked_texts():
+    """Made-up texts a, b, c: a and b, and b and c are near-duplicates, a and c are not."""
+    rng = random.Random(11)
+    while True:
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(200)]
+        a, b, c = (" ".join(words[k:] + ["end"] * k) for k in (0, 1, 2))
+        ab, bc, ac = ((_fingerprint(s) ^ _fingerprint(t)).bit_count() for s, t in ((a, b), (b, c), (a, c)))
+        if 1 <= ab <= 4 and 1 <= bc <= 4 < ac:
+            return a, b, c
+
+
+def test_rows_without_id_link_others(spark):
+    a, b, c = _linked_texts()
+    docs = spark.createDataFrame([(5, a), (None, b), (9, c)], "doc_id long, text string")
+    assert {r.component_id for r in simhash.near_duplicate_groups(docs).collect()} == {5}
+
+
 def test_chain_index_misses_no_link(spark):
     rng = random.Random(1)
     values = []
