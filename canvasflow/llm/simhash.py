@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvasflow.llm.common import read_table, stored
+from canvasflow.llm.common import numbered, read_table, stored
 from canvasflow.llm.exact_dedup import mark_copies
 from canvasflow.operators.graph import connected_components
 
@@ -156,14 +156,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with all its columns, one document for each group: the one with the smallest id.
+    """``docs`` with all its columns, one row for each group: the one with the smallest id.
 
-    Rows that share an id are one document and stay or go together.  In a group
-    whose ids are all null, every row stays.
+    Every row is judged by its own text, also where ids are null or repeated.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle_words, max_bits)
-    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone.distinct(), F.col(f"`{doc_id}`").eqNullSafe(F.col("_gone")), "left_anti")
+    rows = numbered(docs, "_row", "numbered-documents")
+    printed = stored(rows.select("_row", F.col(f"`{doc_id}`").alias("doc_id"),
+                                 fingerprints(F.col(f"`{text}`"), shingle_words).alias("fp")), "fingerprints")
+    gone = _grouped(printed, max_bits).where(~F.col("stays")).select("_row")
+    return rows.join(gone, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,14 @@ def test_rows_without_id_link_others(spark):
     assert {r.component_id for r in simhash.near_duplicate_groups(docs).collect()} == {5}
 
 
+def test_only_near_duplicate_rows_go(spark):
+    a, b, _ = _linked_texts()
+    alone = [" ".join(f"{k}{i}" for i in range(50)) for k in "pqr"]
+    rows = [(5, a), (None, b), (None, alone[0]), (7, alone[1]), (7, alone[2]), (7, a)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted([a, *alone])
+
+
 def test_chain_index_misses_no_link(spark):
     rng = random.Random(1)
     values = []
