@@ -38,7 +38,7 @@ TOP = 2000
 #: Leaves of one subtree that a task holds at a time.
 GROUP_LEAVES = 4_000_000
 #: Text that a task counts at a time, in bytes.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 #: Buckets of the filters, as a power of two: 16 MiB for each of the two.
 FILTER_BITS = 27
 
@@ -46,70 +46,89 @@ FILTER_BITS = 27
 _CUT = b"\xff"
 _CUTS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _CUT * 10)
 _STEP, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-
-
-class _Words(dict):
-    """Numbers words in the order in which they are looked up; the cut is 0."""
-
-    def __init__(self) -> None:
-        super().__init__({_CUT: 0})
-        self.known = [_CUT]
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.known)
-        self.known.append(word)
-        return number
+#: What each byte adds to a word's hash; blanks and cuts add nothing.
+_VALUES = np.random.default_rng(13).integers(1, 1 << 63, 256, np.uint64)
+_VALUES[[0x20, 0x09, 0xFF]] = 0
 
 
 class _Chunk:
-    """The words of some texts as numbers, with the language of each."""
+    """The words of some texts, each with a hash, its language and whether its piece goes on.
+
+    Every text ends with a cut.
+    """
 
     def __init__(self, langs: list[bytes], texts: list[bytes]) -> None:
-        words, names, numbers = _Words(), _Words(), []
-        for text in texts:
-            split = text.lower().translate(_CUTS).replace(_CUT, b" \xff ").split()
-            split.append(_CUT)
-            numbers.append(np.fromiter(map(words.__getitem__, split), np.int64, len(split)))
-        self.words, self.langs = words.known, names.known
-        self.numbers = np.concatenate(numbers)
-        self.lang = np.repeat([names[lang] for lang in langs], [len(n) for n in numbers])
-        of_lang = np.array([xxhash.xxh64_intdigest(name) for name in names.known], np.uint64)
-        of_word = np.array([xxhash.xxh64_intdigest(word) for word in words.known], np.uint64)
-        self.hashes = of_word[self.numbers] ^ of_lang[self.lang]
-
-    def buckets(self, size: int, starts: np.ndarray) -> np.ndarray:
-        """The filter bucket of the ``size`` words from each start."""
-        key = self.hashes[starts]
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+        values = _VALUES[self.data]
+        edges = np.flatnonzero(np.diff(values != 0, prepend=False))
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.langs = list(dict.fromkeys(langs))
+        numbers = {lang: i for i, lang in enumerate(self.langs)}
+        text = np.searchsorted(np.cumsum([len(t) for t in texts]), self.starts, "right")
+        self.lang = np.array([numbers[lang] for lang in langs])[text]
+        self.hashes = np.zeros(len(self.starts), np.uint64)
+        self.follows = np.zeros(len(self.starts) + 1, bool)
+        if len(self.starts):
+            piece = np.cumsum(self.data == _CUT[0])[self.starts]
+            self.follows[:-2] = piece[1:] == piece[:-1]
+            first, spans = self.starts[0], np.diff(self.starts, append=len(self.data))
+            place = np.arange(len(self.data) - first) - np.repeat(self.starts - first, spans)
+            weights = np.multiply.accumulate(np.full(int(spans.max()), _STEP))
+            self.hashes = np.add.reduceat(values[first:] * weights[place], self.starts - first)
+        self.keys = self.hashes ^ np.array([xxhash.xxh64_intdigest(lang) for lang in self.langs], np.uint64)[self.lang]
+
+    def buckets(self, size: int, words: np.ndarray) -> np.ndarray:
+        """The filter bucket of the phrases of ``size`` words that start at ``words``."""
+        key = self.keys[words]
         for i in range(1, size):
-            key = key * _STEP + self.hashes[starts + i]
+            key = key * _STEP + self.keys[words + i]
         return ((key ^ key >> np.uint64(29)) * _SPREAD >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
+    def longer(self, words: np.ndarray) -> np.ndarray:
+        """Of the ascending ``words``, those followed in their piece by another one."""
+        return words[:-1][(np.diff(words) == 1) & self.follows[words[:-1]]]
+
     def frequent(self, filters: list[np.ndarray]) -> list[np.ndarray]:
-        """For each filter, where a phrase of its length starts that may be frequent."""
-        starts, found = np.flatnonzero(self.numbers), []
+        """For each filter, where phrases of its length start that may be frequent."""
+        words, found = np.arange(len(self.starts)), []
         for size, bits in enumerate(filters, 1):
-            bucket = self.buckets(size, starts)
-            starts = starts[bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1 == 1]
-            found.append(starts)
-            starts = self.longer(starts)
+            bucket = self.buckets(size, words)
+            words = words[bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1 == 1]
+            found.append(words)
+            words = self.longer(words)
         return found
 
-    @staticmethod
-    def longer(starts: np.ndarray) -> np.ndarray:
-        """Of the ascending ``starts``, those right before another one."""
-        return starts[:-1][np.diff(starts) == 1]
+    def spelled(self, words: np.ndarray) -> list[bytes]:
+        data = self.data.tobytes()
+        return [data[a:b] for a, b in zip(self.starts[words].tolist(), self.ends[words].tolist())]
+
+    def numbered(self, words: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        """A number for each of ``words``, equal for equal ones, and the spelling of every number."""
+        _, first, numbers = np.unique(self.hashes[words], return_index=True, return_inverse=True)
+        same, size = words[first[numbers]], self.ends[words] - self.starts[words]
+        letters = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        if (np.array_equal(size, self.ends[same] - self.starts[same])
+                and np.array_equal(self.data[np.repeat(self.starts[words], size) + letters],
+                                   self.data[np.repeat(self.starts[same], size) + letters])):
+            return numbers, self.spelled(words[first])
+        known: dict[bytes, int] = {}  # different words share a hash
+        return np.array([known.setdefault(w, len(known)) for w in self.spelled(words)]), list(known)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
+    """Texts in groups of about ``CHUNK_BYTES``; longer ones are divided at their cuts."""
     langs, texts, size = [], [], 0
     for batch in batches:
         for lang, text in zip(*(column.cast(pa.binary()).to_pylist() for column in batch.columns)):
-            langs.append(lang)
-            texts.append(text)
-            size += len(text)
-            if size >= CHUNK_BYTES:
-                yield _Chunk(langs, texts)
-                langs, texts, size = [], [], 0
+            text, start = text.lower().translate(_CUTS) + _CUT, 0
+            while start < len(text):
+                end = text.find(_CUT, min(start + CHUNK_BYTES, len(text) - 1)) + 1
+                langs.append(lang)
+                texts.append(text[start:end])
+                size, start = size + end - start, end
+                if size >= CHUNK_BYTES:
+                    yield _Chunk(langs, texts)
+                    langs, texts, size = [], [], 0
     if texts:
         yield _Chunk(langs, texts)
 
@@ -120,8 +139,8 @@ def _filter(texts: DataFrame, filters: list[Broadcast], min_count: int) -> Broad
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [np.frombuffer(f.value, np.uint8) for f in filters]
         for chunk in _chunks(batches):
-            starts = chunk.longer(chunk.frequent(known)[-1]) if known else np.flatnonzero(chunk.numbers)
-            buckets, counts = np.unique(chunk.buckets(len(known) + 1, starts), return_counts=True)
+            words = chunk.longer(chunk.frequent(known)[-1]) if known else np.arange(len(chunk.starts))
+            buckets, counts = np.unique(chunk.buckets(len(known) + 1, words), return_counts=True)
             for i in range(0, len(buckets), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(buckets[i:i + 100_000]), pa.array(counts[i:i + 100_000])],
                                                  names=["bucket", "n"])
@@ -161,26 +180,23 @@ def suffixes(texts: DataFrame, filters: list[Broadcast], max_words: int = MAX_WO
         known = [np.frombuffer(f.value, np.uint8) for f in filters]
         for chunk in _chunks(batches):
             langs = chunk.langs
-            words, counts = np.unique(chunk.lang[chunk.numbers > 0], return_counts=True)
-            yield _rows([langs[i] for i in words], [b""] * len(words), counts)
+            numbers, counts = np.unique(chunk.lang, return_counts=True)
+            yield _rows([langs[i] for i in numbers], [b""] * len(numbers), counts)
             single, pairs = chunk.frequent(known)
-            length = np.zeros(len(chunk.numbers) + 1, np.int8)
-            length[single] = 1
-            follows = np.zeros(len(length), bool)
-            follows[pairs] = True
+            length, paired = np.zeros(len(chunk.starts) + 1, np.int8), np.zeros(len(chunk.starts) + 1, bool)
+            length[single], paired[pairs] = 1, True
             reach = pairs
             for size in range(2, max_words + 1):
                 length[reach] = size
-                reach = reach[follows[reach + size - 1]]
+                reach = reach[paired[reach + size - 1]]
+            word = np.zeros(len(chunk.starts), np.int64)
+            word[single], spelling = chunk.numbered(single)
             for size in range(1, max_words + 1):
                 starts = np.flatnonzero(length == size)
-                for i in range(0, len(starts), 2_000_000):
-                    some = starts[i:i + 2_000_000]
-                    places, counts = _distinct([chunk.lang[some], *(chunk.numbers[some + j] for j in range(size))])
-                    first = some[places]
-                    spelled = [map(chunk.words.__getitem__, chunk.numbers[first + j].tolist()) for j in range(size)]
-                    yield _rows([langs[k] for k in chunk.lang[first].tolist()], list(map(b" ".join, zip(*spelled))),
-                                counts)
+                places, counts = _distinct([chunk.lang[starts], *(word[starts + j] for j in range(size))])
+                first = starts[places]
+                spelled = [map(spelling.__getitem__, word[first + j].tolist()) for j in range(size)]
+                yield _rows([langs[k] for k in chunk.lang[first].tolist()], list(map(b" ".join, zip(*spelled))), counts)
 
     return texts.mapInArrow(cut, "lang string, phrase string, n long")
 
