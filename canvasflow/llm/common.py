@@ -32,6 +32,11 @@ def numbered(df: DataFrame, name: str, purpose: str) -> DataFrame:
     return stored(df.withColumn(name, F.monotonically_increasing_id()), purpose)
 
 
+def as_field(docs: DataFrame, name: str = "doc") -> DataFrame:
+    """``docs`` as one struct column, so that none of its columns can clash with added ones."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(name))
+
+
 def whole_text(text: str | Column) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

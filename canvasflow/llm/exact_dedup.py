@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canvasflow.llm.common import BLANKS, read_table, stored, whole_text
+from canvasflow.llm.common import BLANKS, as_field, read_table, stored, whole_text
 
 #: A key is frequent from one row in so many.
 SHARE = 1000
@@ -98,14 +98,12 @@ def mark_copies(rows: DataFrame, key: str, doc_id: str, share: int = SHARE) -> D
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", share: int = SHARE) -> DataFrame:
     """``docs`` with all its columns, without the rows whose text an earlier id already has."""
-    columns = docs.columns
-    digests = stored(docs.select(F.col(doc_id).alias("_doc"), text_digest(text).alias("_digest")), "digests")
-    heavy = frequent_keys(digests, "_digest", "_doc", share)
-    rows = docs.select(*[F.col(f"`{c}`") for c in columns], text_digest(text).alias("_digest"))
-    joined = rows.join(F.broadcast(heavy), F.col("_digest") == F.col("heavy_key"), "left")
-    left = joined.where(F.col("heavy_size").isNull() | F.col(doc_id).eqNullSafe(F.col("heavy_keep")))
-    place = F.row_number().over(Window.partitionBy("_digest").orderBy(F.col(doc_id).asc_nulls_last()))
-    return left.withColumn("_place", place).where("_place = 1").select(*[F.col(f"`{c}`") for c in columns])
+    rows = as_field(docs).withColumn("digest", text_digest(F.col(f"doc.`{text}`"))).withColumn("id", F.col(f"doc.`{doc_id}`"))
+    heavy = frequent_keys(stored(rows.select("id", "digest"), "digests"), "digest", "id", share)
+    joined = rows.join(F.broadcast(heavy), F.col("digest") == F.col("heavy_key"), "left")
+    left = joined.where(F.col("heavy_size").isNull() | F.col("id").eqNullSafe(F.col("heavy_keep")))
+    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.col("id").asc_nulls_last()))
+    return left.withColumn("place", place).where("place = 1").select("doc.*")
 
 
 def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

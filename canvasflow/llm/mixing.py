@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvasflow.llm.common import WORD, numbered, read_table, running_total, stored, whole_text
+from canvasflow.llm.common import WORD, as_field, numbered, read_table, running_total, stored, whole_text
 
 #: A source may be repeated up to so many times.
 MAX_EPOCHS = 3
@@ -72,7 +72,8 @@ def _plan(docs: DataFrame, doc_id: str, text: str, source: str, weights: tuple[i
     sums = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     placed = running_total(sized, "size", [F.col("_key"), F.col("doc_id"), F.col("size"), *map(F.col, row)], ["source"],
                            "_before", "mix-order")
-    goals = F.broadcast(targets(sums, weights, max_epochs).withColumnRenamed("source", "_source"))
+    # Spark broadcasts the targets only if their stored table is small.
+    goals = stored(targets(sums, weights, max_epochs).withColumnRenamed("source", "_source"), "source-targets")
     joined = placed.join(goals, F.col("source").eqNullSafe(F.col("_source")))
     budget = F.round("target").cast("long")
     epochs = F.floor(budget / F.greatest(F.col("source_size"), F.lit(1)))
@@ -85,12 +86,11 @@ def _plan(docs: DataFrame, doc_id: str, text: str, source: str, weights: tuple[i
 def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
           weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
     """The mix itself: ``docs`` with all its columns, each row as often as its source's budget asks."""
-    rows = numbered(docs, "_row", "numbered-documents")
-    copies = _plan(rows, doc_id, text, source, weights, max_epochs, seed, ["_row"]).where("copies > 0").select(
-        "_row", F.col("copies").alias("_copies"))
-    return (rows.join(copies, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    rows = numbered(as_field(docs), "row", "numbered-documents")
+    sized = rows.select("row", *[F.col(f"doc.`{c}`").alias(n) for n, c in (("id", doc_id), ("text", text), ("source", source))])
+    copies = _plan(sized, "id", "text", "source", weights, max_epochs, seed, ["row"]).where("copies > 0").select("row", "copies")
+    return (rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc.*"))
 
 
 def run_mix(spark: SparkSession, folder: str) -> DataFrame:

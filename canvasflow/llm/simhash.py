@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvasflow.llm.common import numbered, read_table, stored
+from canvasflow.llm.common import as_field, numbered, read_table, stored
 from canvasflow.llm.exact_dedup import mark_copies
 from canvasflow.operators.graph import connected_components
 
@@ -36,6 +36,9 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 
+#: More fingerprints than this under one key are linked through the values between them, not pair by pair.
+DENSE = 4000
+
 #: Bits of the five segments, most significant first.
 SEGMENTS = (13, 13, 13, 13, 12)
 #: Pairs of unchanged halves among (first, second) of the next segment and (third, fourth) of the one after.
@@ -110,21 +113,47 @@ def _chain_fits(difference: Column, start: Column, max_bits: int) -> Column:
     return fits
 
 
-def links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(src, dst) for every two of the distinct fingerprints ``nodes(id, fp)`` at most ``max_bits`` apart.
+def _around(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """(src, dst): links that connect all of ``nodes(id, fp)`` that chains of links connect, in proportion to their number.
 
-    The index is exact for up to four differing bits.
+    Two linked fingerprints have a value between them that differs from one in at most half of the
+    bits allowed, from the other in at most the rest.  All fingerprints around such a value link to
+    the first of the nearer ones; few can lie around one value.
+    """
+    first, second = F.col("i"), F.col("j")  # 64 leaves the fingerprint as it is
+    flips = (first < 64).cast("int") + (second < 64).cast("int")
+    around = (nodes.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(64))))
+              .withColumn("j", F.explode(F.sequence(F.least(first + 1, F.lit(64)), F.lit(64))))
+              .where(flips <= (max_bits + 1) // 2)
+              .select("id", (flips <= max_bits // 2).alias("near"),
+                      F.expr("fp ^ if(i < 64, shiftleft(1L, i), 0L) ^ if(j < 64, shiftleft(1L, j), 0L)").alias("value")))
+    stars = around.groupBy("value").agg(F.min(F.when(F.col("near"), F.col("id"))).alias("centre"), F.collect_set("id").alias("ids"))
+    return (stars.where(F.size("ids") > 1).select("centre", F.explode("ids").alias("id")).where(F.col("centre") != F.col("id"))
+            .select(F.least("centre", "id").alias("src"), F.greatest("centre", "id").alias("dst")))
+
+
+def links(nodes: DataFrame, max_bits: int = MAX_BITS, dense: int = DENSE) -> DataFrame:
+    """(src, dst) for the distinct fingerprints ``nodes(id, fp)`` at most ``max_bits`` apart.
+
+    The index is exact for up to four differing bits.  Where more than ``dense`` fingerprints share
+    a key, only as many links are returned as connect them.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the index finds fingerprints up to {MAX_BITS} bits apart, not {max_bits}")
     index = stored(nodes.select("id", "fp", F.posexplode(chain_keys()).alias("entry", "key")), "fingerprint-index")
+    crowded = stored(index.groupBy("key").count().where(F.col("count") > dense).select("key"), "crowded-keys")
+    stars = None
+    if not crowded.isEmpty():
+        stars = _around(index.join(crowded, "key", "left_semi").select("id", "fp").distinct(), max_bits)
+        index = index.join(crowded, "key", "left_anti")
     left = index.select("key", "entry", F.col("id").alias("src"), F.col("fp").alias("a"))
     right = index.select("key", F.col("id").alias("dst"), F.col("fp").alias("b"))
     difference = F.col("a").bitwiseXOR(F.col("b"))
     start = F.floor(F.col("entry") / len(HALF_PAIRS))
-    return (left.join(right, "key").where(F.col("src") < F.col("dst"))
-            .where(_chain_fits(difference, start, max_bits))
-            .where(F.bit_count(difference) <= max_bits).select("src", "dst").distinct())
+    found = (left.join(right, "key").where(F.col("src") < F.col("dst"))
+             .where(_chain_fits(difference, start, max_bits))
+             .where(F.bit_count(difference) <= max_bits).select("src", "dst"))
+    return (found if stars is None else found.union(stars)).distinct()
 
 
 def _grouped(printed: DataFrame, max_bits: int) -> DataFrame:
@@ -160,11 +189,11 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Every row is judged by its own text, also where ids are null or repeated.
     """
-    rows = numbered(docs, "_row", "numbered-documents")
-    printed = stored(rows.select("_row", F.col(f"`{doc_id}`").alias("doc_id"),
-                                 fingerprints(F.col(f"`{text}`"), shingle_words).alias("fp")), "fingerprints")
-    gone = _grouped(printed, max_bits).where(~F.col("stays")).select("_row")
-    return rows.join(gone, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = numbered(as_field(docs), "row", "numbered-documents")
+    printed = stored(rows.select("row", F.col(f"doc.`{doc_id}`").alias("doc_id"),
+                                 fingerprints(F.col(f"doc.`{text}`"), shingle_words).alias("fp")), "fingerprints")
+    gone = _grouped(printed, max_bits).where(~F.col("stays")).select("row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

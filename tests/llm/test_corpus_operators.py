@@ -340,3 +340,88 @@ def test_stages_on_odd_and_empty_tables(spark, docs, empty):
         packed = corpus_pipeline.STAGES[-1][1](spark, rows, "")
         assert packed.select("doc_id").distinct().count() == rows.select("doc_id").distinct().count()
     assert rows.count() == 0
+
+
+def test_crowded_fingerprints_stay_connected(spark):
+    """Made-up fingerprints around a few centres, linked by as few pairs as connect them."""
+    rng = random.Random(9)
+    values = [c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4)))
+              for c in (rng.getrandbits(64) for _ in range(4)) for _ in range(60)]
+    values = list(dict.fromkeys(values))
+    nodes = spark.createDataFrame([(i, v - (1 << 64) if v >> 63 else v) for i, v in enumerate(values)],
+                                  "id long, fp long")
+    for bits in (1, 2, 3, 4):
+        found = {tuple(r) for r in simhash.links(nodes, bits, dense=3).collect()}
+        pairs = {(i, j) for i in range(len(values)) for j in range(i + 1, len(values))
+                 if (values[i] ^ values[j]).bit_count() <= bits}
+        assert found <= pairs
+        assert _components(len(values), found) == _components(len(values), pairs)
+
+
+def _components(count, pairs):
+    group = list(range(count))
+    for _ in range(count):
+        new = group[:]
+        for i, j in pairs:
+            new[i] = new[j] = min(new[i], new[j])
+        if new == group:
+            return group
+        group = new
+
+
+def test_columns_of_any_name(spark):
+    """Columns named like those that the stages add come back unchanged."""
+    names = ["_row", "_copy", "_place", "_copies", "_digest", "heavy_size", "_order", "row", "copies", "digest", "id", "doc",
+             "place", "copy", "_doc", "measures", "failed", "words", "key", "size"]
+    texts = [" ".join(f"w{i}x{k}" for k in range(40)) + "." for i in range(12)]
+    rows = [(i, t, f"s{i % 3}", *[f"{n} {i}" for n in names]) for i, t in enumerate([*texts, texts[0]])]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names)
+    docs = table = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").cache()
+        assert docs.columns == ["doc_id", "text", "source", *names]
+        assert {tuple(r) for r in docs.collect()} <= set(rows)
+        assert docs.count() >= 9
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, toxic int")
+    assert toxicity.learn(table, labels).toxic_share == 0.5
+
+
+def test_word_gains(spark):
+    """Log-odds under the Dirichlet prior, restated for each word."""
+    rng = random.Random(7)
+    counts = {f"w{i}": (rng.randint(0, 40), rng.randint(0, 4000)) for i in range(300)} | {"bad": (60, 3)}
+    totals = [sum(c[k] for c in counts.values()) for k in (0, 1)]
+    table = spark.createDataFrame([(w, *c) for w, c in counts.items()], "word string, toxic long, clean long")
+    prior = {w: 0.5 + 1000 * sum(c) / sum(totals) for w, c in counts.items()}
+    mass, expected = sum(prior.values()), {}
+    for word, (toxic, clean) in counts.items():
+        a, b = toxic + prior[word], clean + prior[word]
+        odds, error = np.log(a / (totals[0] + mass)) - np.log(b / (totals[1] + mass)), np.sqrt(1 / a + 1 / b)
+        if odds > 3 * error and odds - error >= toxicity.LEAST_GAIN:
+            expected[word] = odds - error
+    found = toxicity.word_gains(table, "word", tuple(totals), 3.0)
+    assert found == pytest.approx(expected) and "bad" in found
+
+
+def test_texts_without_signal_have_no_toxic_words(spark):
+    rng = random.Random(12)
+    texts = [(i, " ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(120))) for i in range(1500)]
+    labels = spark.createDataFrame([(i, int(i % 50 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    assert len(toxicity.learn(spark.createDataFrame(texts, "doc_id long, text string"), labels).words) < 5
+
+
+def test_toxic_passages(spark):
+    model = toxicity.ToxicityModel({"vile": 6.0, "awful": 5.0}, {}, 0.1, rate=1e-3)
+    texts = ["all is well", "so it is, VILE, awful vile! and so on " + "well " * 30, None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    found = {r.i: r.p for r in rows.select("i", toxicity.toxic_passages("text", model).alias("p")).collect()}
+    assert [texts[1][p.start:p.end] for p in found[1]] == ["VILE, awful vile"]
+    assert found[1][0].score == pytest.approx(17.0) and not found[0] and not found[2] and not found[3]
+
+
+def test_archive_sizes_follow_the_payload(spark):
+    rng = random.Random(3)
+    rows = [(i, f"http://a.example/{i}", rng.randbytes(60_000).hex()) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    manifest = warc.write_archive(pages, scratch_path(spark, "test-warc")).collect()
+    assert {m.shard for m in manifest} == {0} and len(manifest) > 1
