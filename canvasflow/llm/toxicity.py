@@ -15,7 +15,7 @@ copies of one text count once.  A word without a score of its own takes that of
 its longest known beginning, which catches new endings of a known stem.
 
 The word table is learned from at most ``MAX_LABELLED`` labelled documents, those
-with the smallest hashes of their ids.  Only the text enters the score.  Null and
+with the smallest hashes of their ids; their number bounds its size.  Only the text enters the score.  Null and
 empty texts get the score of a text without any toxic word.  Without toxic or
 without clean labels, all scores are 0.
 """
@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 from canvasflow.llm.common import read_table, stored, whole_text
 
 MAX_LABELLED = 20_000
-#: Words and beginnings in the table, those with the most significant log-odds.
-MAX_WORDS = 100_000
+#: Contexts that the prior spreads over the words by their share of all.
+PRIOR_CONTEXTS = 1000.0
 TOXIC_FROM = 0.7
 
 #: Lengths of the beginnings that stand in for unknown words, longest first.
@@ -178,14 +178,21 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array([toxic] * len(seen), pa.int32())], names=["word", "beside", "toxic"])
 
 
-def _significant(counts: DataFrame, key: str, totals: tuple[int, int], z: float, most: int) -> dict[str, float]:
-    """Gains of the keys whose log-odds, less one standard error, speak for toxic text."""
-    prior = 0.5 + 1000.0 * (F.col("toxic") + F.col("clean")) / float(sum(totals))
+def word_gains(counts: DataFrame, key: str, totals: tuple[int, int], z: float) -> dict[str, float]:
+    """Gains of the keys whose log-odds, less one standard error, speak for toxic text.
+
+    ``totals`` are the toxic and clean contexts of all words.  The prior gives each key half a context
+    and its part of ``PRIOR_CONTEXTS``, and both classes the sum of that.
+    """
+    part = PRIOR_CONTEXTS / float(sum(totals))
+    keys, contexts = counts.agg(F.count("*"), F.coalesce(F.sum(F.col("toxic") + F.col("clean")), F.lit(0))).first()
+    mass = 0.5 * keys + part * contexts
+    prior = 0.5 + part * (F.col("toxic") + F.col("clean"))
     toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
-    odds = F.log(toxic / clean) + math.log((totals[1] + 1) / (totals[0] + 1))
+    odds = F.log(toxic / clean) + math.log((totals[1] + mass) / (totals[0] + mass))
     error = F.sqrt(1 / toxic + 1 / clean)
-    found = (counts.select(key, odds.alias("odds"), error.alias("error")).where((F.col("odds") > z * F.col("error")) & (F.col("odds") - F.col("error") >= LEAST_GAIN))
-             .orderBy((F.col("odds") / F.col("error")).desc(), key).limit(most).toPandas())
+    found = (counts.select(key, odds.alias("odds"), error.alias("error"))
+             .where((F.col("odds") > z * F.col("error")) & (F.col("odds") - F.col("error") >= LEAST_GAIN)).toPandas())
     return dict(zip(found[key], (found["odds"] - found["error"]).astype(float)))
 
 
@@ -194,9 +201,10 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """The model from the labelled documents; a quarter of them only calibrates it."""
     known = (labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("_doc"), F.col(label).alias("_toxic"))
              .withColumn("_order", F.xxhash64("_doc")).orderBy("_order", "_doc", "_toxic").limit(max_labelled))
+    texts = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     sample = stored(
-        docs.join(F.broadcast(known), F.col(f"`{doc_id}`") == F.col("_doc"))
-        .select(whole_text(text).alias("text"), F.col("_toxic").cast("int").alias("toxic"),
+        texts.join(F.broadcast(known), F.col("id") == F.col("_doc"))
+        .select(whole_text("text").alias("text"), F.col("_toxic").cast("int").alias("toxic"),
                 (F.pmod("_order", F.lit(4)) == 0).alias("calibrates")), "toxicity-sample")
     shares = sample.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not shares[1] or shares[1] == shares[0]:
@@ -206,12 +214,12 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     counts = stored(contexts.distinct().groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")), "word-contexts")
     sums = counts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("clean"), F.lit(0))).first()
-    words = _significant(counts, "word", tuple(sums), WORD_Z, MAX_WORDS)
+    words = word_gains(counts, "word", tuple(sums), WORD_Z)
     stems: dict[str, float] = {}
     for size in STEMS:
         by_stem = (counts.where(F.length("word") > size).groupBy(F.substring("word", 1, size).alias("stem"))
                    .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-        stems |= _significant(by_stem, "stem", tuple(sums), STEM_Z, MAX_WORDS)
+        stems |= word_gains(by_stem, "stem", tuple(sums), STEM_Z)
     model = ToxicityModel(words, stems, shares[1] / shares[0])
 
     @F.pandas_udf("struct<scores: array<double>, words: long>")
