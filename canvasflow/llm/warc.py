@@ -37,8 +37,11 @@ from canvasflow.llm.exact_dedup import mark_copies
 from canvasflow.session import scratch_path
 
 REVISIT_BYTES = 100
+#: An archive has at most so many shards, each of at least ``SHARD_BYTES`` of payload.
+MOST_SHARDS = 20_000
 SHARD_BYTES = 32 << 20
-FILE_BYTES = 1 << 30
+#: A file ends at this part of a shard's payload, by compressed size: a few files make a shard.
+FILES = 16
 #: Pages carry no time of capture.
 DATE = "1970-01-01T00:00:00Z"
 
@@ -168,11 +171,12 @@ def _writer(folder: str, most: int):
 
 
 def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-                  shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
+                  shard_bytes: int | None = None, file_bytes: int | None = None) -> DataFrame:
     """Writes ``pages`` to WARC files in the new ``folder`` and returns the committed manifest.
 
     ``folder`` is a path or URI that all executors reach and that pyarrow's file
-    systems open.  Columns of other names are left out.
+    systems open.  Columns of other names are left out.  The sizes of shards and files
+    follow from the pages' payload unless given.
     """
     spark = pages.sparkSession
     store, path = fs.FileSystem.from_uri(folder)
@@ -183,6 +187,10 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                         whole_text(html).alias("html"))
     sizes = stored(rows.select("page_id", F.octet_length("html").cast("long").alias("size"),
                                F.sha2("html", 256).alias("digest")), "page-sizes")
+    if shard_bytes is None:
+        payload = sizes.agg(F.sum("size")).first()[0] or 0
+        shard_bytes = max(SHARD_BYTES, -(-payload // MOST_SHARDS))
+    file_bytes = file_bytes or shard_bytes // FILES
     placed = running_total(sizes, "size", [F.col("page_id").asc_nulls_first(), F.col("digest")], [], "before",
                            "page-order")
     shards = placed.groupBy(F.floor(F.col("before") / shard_bytes).alias("shard")).agg(F.min("page_id").alias("first"))
