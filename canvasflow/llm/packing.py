@@ -14,6 +14,7 @@ Null text is empty: such a document is its end token alone.  Ranges are split by
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -159,6 +160,12 @@ class WordTokens:
         return self.ids[np.repeat(self.starts[codes] - ends + lengths, lengths) + np.arange(total)]
 
 
+@lru_cache(maxsize=1)
+def _words_of(file: TokenizerFile) -> WordTokens:
+    """The word table of a tokenizer; one for each Python worker, which keeps it from task to task."""
+    return WordTokens(file)
+
+
 def _in_groups(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts in groups of about ``chars`` characters."""
     for batch in batches:
@@ -218,7 +225,7 @@ def pack(docs: DataFrame, file: TokenizerFile, doc_id: str = "doc_id", text: str
              "sequence_id long, offset long"
 
     def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(file)
+        words = _words_of(file)
         opening = next(batches, None)
         if opening is None:
             return
