@@ -41,3 +41,20 @@ def dense_rank_cut(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     w = Window.partitionBy(*group).orderBy(*order)
     out = df.withColumn(rank, F.dense_rank().over(w).cast("int"))
     return out if k is None else out.where(F.col(rank) <= k)
+
+
+def value_at_share(counts: DataFrame, groups: list[str], value: str, n: str, percent: int, width: int) -> DataFrame:
+    """Per group, the least ``value`` that at least ``percent`` of the ``n`` do not exceed.
+
+    A histogram of slots of ``width`` finds the slot that holds it, so only that slot's values are sorted.
+    """
+    slotted = counts.withColumn("_slot", F.floor(F.col(value) / F.lit(width)))
+    slots = slotted.groupBy(*groups, "_slot").agg(F.sum(n).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_slot"))
+    reached = (slots.withColumn("_upto", upto).withColumn("_all", F.sum("_n").over(Window.partitionBy(*groups)))
+               .withColumn("_below", F.col("_upto") - F.col("_n"))
+               .where((F.col("_upto") * 100 >= F.col("_all") * percent) & (F.col("_below") * 100 < F.col("_all") * percent)))
+    within = F.sum(n).over(Window.partitionBy(*groups).orderBy(value)) + F.col("_below")
+    return (slotted.join(reached.select(*groups, "_slot", "_below", "_all"), [*groups, "_slot"])
+            .withColumn("_upto", within).where(F.col("_upto") * 100 >= F.col("_all") * percent)
+            .groupBy(*groups).agg(F.min(value).alias(value)))
