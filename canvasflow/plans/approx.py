@@ -26,19 +26,21 @@ def approx_distinct_users_total(placements: DataFrame, rsd: float = 0.004) -> Da
         F.approx_count_distinct(_pixel_key(), rsd).cast("double").alias("pixels_estimate"))
 
 
+#: Coordinates that the frequent-items sketch tracks: estimates are off by far less than one line in 10,000.
+TRACKED = 100_000
+
+
 def approx_heavy_pixels(placements: DataFrame, share: float = 0.01) -> DataFrame:
-    """Coordinates (as written) holding at least ``share`` of all lines, with their counts.
+    """Coordinates (as written) holding at least ``share`` of all lines, with estimated counts.
 
-    One pass over the coordinate column: a partial hash aggregate per
-    coordinate (memory bounded by the coordinates a task sees, spilling if
-    needed).  The line total is a count that reads no column, which Parquet
-    answers from its row-group metadata.  The counts are exact, which is within
-    any tolerance asked of an estimate.
+    One pass with a frequent-items sketch per task, whose size does not depend on the log.
+    Coordinates with less than ``share`` may appear, those below three quarters of it never do.
     """
-    counts = count_by(placements, ["coordinate"], "n")
-    total = placements.select(F.count(F.lit(1))).scalar()
-    heavy = counts.where(F.col("coordinate").isNotNull() & (F.col("n") >= total * F.lit(share)))
-    return heavy.select("coordinate", F.col("n").cast("double").alias("count_estimate"))
+    most = int(2 / share)
+    sketch = F.expr(f"approx_top_k(coordinate, {most}, {TRACKED}) FILTER (WHERE coordinate IS NOT NULL)")
+    found = placements.agg(F.count(F.lit(1)).alias("lines"), sketch.alias("top")).select("lines", F.inline("top"))
+    return found.where(F.col("count") >= F.col("lines") * F.lit(share * 0.8)).select(
+        F.col("item").alias("coordinate"), F.col("count").cast("double").alias("count_estimate"))
 
 
 def approx_user_activity_quantiles(placements: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -149,6 +149,27 @@ def test_a_clock_far_ahead_closes_no_hour(spark, tmp_path):
     assert [(r.hour_start.day, r.activity_count) for r in streams.read_hours_ahead(spark, out).collect()] == [(30, 1)]
 
 
+def _closed_hours(spark, tmp_path, files):
+    """Counts by day and hour once each of the made-up files has come in a batch of its own."""
+    inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
+    for i, times in enumerate(files):
+        _land(inbox, f"{i}.csv", HEADER + "".join(f'2022-04-{t} UTC,u1,#000000,"1,1"\n' for t in times))
+        streams.run_until_done(streams.start_hourly_activity_watermarked(spark, inbox, out, ckpt))
+    return {(r.hour_start.day, r.hour_start.hour): r.activity_count
+            for r in streams.read_hourly_activity_watermarked(spark, out).collect()}
+
+
+def test_a_file_of_clocks_far_ahead_drops_no_later_line(spark, tmp_path):
+    bad, lines = ["30 12:00:00"], [["01 11:00:00"], ["01 12:00:00"], ["01 18:00:00"], ["01 23:00:00"]]
+    assert _closed_hours(spark, tmp_path / "first", [bad, *lines]) == {(1, 11): 1, (1, 12): 1, (1, 18): 1}
+    assert _closed_hours(spark, tmp_path / "later", [*lines[:2], bad, *lines[2:]]) == {(1, 11): 1, (1, 12): 1, (1, 18): 1}
+
+
+def test_lines_after_a_long_pause_are_counted(spark, tmp_path):
+    files = [["01 10:00:00"], ["01 11:00:00", "02 17:00:00"], ["02 17:30:00", "02 18:00:00"], ["02 21:00:00"], ["02 22:00:00"]]
+    assert _closed_hours(spark, tmp_path, files) == {(1, 10): 1, (1, 11): 1, (2, 17): 2, (2, 18): 1}
+
+
 def _restart(spark, tmp_path, start):
     inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
     _land(inbox, "a.csv", FILE_A)
