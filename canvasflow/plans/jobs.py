@@ -113,11 +113,11 @@ def validate_placements_job(spark: SparkSession, input_path: str, output_path: s
         .parquet(f"{output_path}/quarantine")
 
 
-#: The reports of an event: name, job and the column that holds counts.
+#: The reports of an event: name, job and the column that holds counts; None for reports of text lines.
 EVENT_REPORTS = {
     "color_usage_report": (color_usage_job, "count"),
-    "top_pixels_report": (top_pixels_report_job, "count"),
-    "top_users_report": (top_users_report_job, "count"),
+    "top_pixels_report": (top_pixels_report_job, None),
+    "top_users_report": (top_users_report_job, None),
     "busiest_hours_report": (busiest_hours_job, "activity_count"),
     "top_colors_hourly_report": (top_colors_hourly_job, "count"),
 }
@@ -125,12 +125,23 @@ EVENT_REPORTS = {
 
 def publish_event_reports_job(spark: SparkSession, input_path: str, output_path: str,
                               null_value: str | None = None) -> DataFrame:
-    """Publishes every event report to a folder of its own: (report, rows, placements) as published."""
-    published = [
-        job(spark, input_path, f"{output_path}/{name}", null_value).agg(
-            F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(count), F.lit(0)).cast("long").alias("placements"))
-        for name, (job, count) in EVENT_REPORTS.items()]
+    """Publishes every event report to a folder of its own: (report, rows, placements) as published.
+
+    The delivered files are read once; the reports are made from a columnar copy.
+    """
+    log = f"{scratch_path(spark, 'event-log')}/placements.parquet"
+    write_parquet(read_log(spark, input_path, null_value), log)
+    published = []
+    for name, (job, count) in EVENT_REPORTS.items():
+        rows = job(spark, log, f"{output_path}/{name}")
+        if count is None:  # a text line ends with its count; that of a null key is empty
+            empty = F.lit(rows.where("line IS NULL").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0])
+            rows = spark.read.option("lineSep", "\n").text(f"{output_path}/{name}")
+            placements = F.when(F.col("value") == "", empty).otherwise(F.expr("try_cast(substring_index(value, ',', -1) AS bigint)"))
+        else:
+            placements = F.col(count)
+        published.append(rows.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"),
+                                  F.coalesce(F.sum(placements), F.lit(0)).cast("long").alias("placements")))
     return reduce(DataFrame.unionByName, published)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canvasflow.operators.ordered import DETECT, find_heavy_keys, with_previous
 from canvasflow.operators.prepare import prepared
-from canvasflow.operators.ranking import count_by, top_k_per_group
+from canvasflow.operators.ranking import count_by, top_k_per_group, value_at_share
 from canvasflow.operators.regions import lines_in_regions
 from canvasflow.plans.canvas import CHANGES_SQL, PIXEL_KEYS, PIXEL_LINE_ORDER, pixel_keys, with_changes
 from canvasflow.plans.sqlparts import PIXEL_ORDER, PREPARED_PLACEMENTS
@@ -89,13 +89,10 @@ def drawing_repairs(placements: DataFrame, regions: DataFrame, heavy=DETECT) ->
     repair = F.when(F.col("pixel_color") == F.col("prev_replaced"), F.unix_micros("ts") - F.unix_micros("prev_ts"))
     times = lines_in_regions(following.select(*PIXEL_KEYS, repair.alias("us")), regions).groupBy("region_id", "us").agg(
         F.count(F.lit(1)).alias("n"))
-    by_time = Window.partitionBy("region_id").orderBy(F.col("us").asc_nulls_last())
-    repairs = F.when(F.col("us").isNotNull(), F.col("n"))
-    ranked = times.withColumn("upto", F.sum("n").over(by_time)).withColumn(
-        "repairs", F.sum(repairs).over(Window.partitionBy("region_id")))
-    per_region = ranked.groupBy("region_id").agg(
-        F.sum("n").alias("changes"), F.sum(repairs).alias("repaired"),
-        (F.min(F.when(F.col("upto") * 2 >= F.col("repairs"), F.col("us"))) / F.lit(1_000_000.0)).alias("median_seconds"))
+    per_region = times.groupBy("region_id").agg(
+        F.sum("n").alias("changes"), F.sum(F.when(F.col("us").isNotNull(), F.col("n"))).alias("repaired"))
+    median = value_at_share(times.where(F.col("us").isNotNull()), ["region_id"], "us", "n", 50, 60_000_000)
+    per_region = per_region.join(median, "region_id", "left").withColumn("median_seconds", F.col("us") / F.lit(1_000_000.0))
     return regions.select("region_id").join(per_region, "region_id", "left").select(
         "region_id", F.coalesce("changes", F.lit(0)).cast("long").alias("changes"),
         F.coalesce("repaired", F.lit(0)).cast("long").alias("repaired"), "median_seconds")
