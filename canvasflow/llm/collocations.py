@@ -3,11 +3,11 @@
 Phrases are counted in a suffix tree over the words of a corpus, cut off at the
 longest phrase's depth.  The whole tree fits no memory, so it is built in parts:
 
-1. Two passes count words, then pairs of words, in a fixed number of hash buckets.
-   A bucket below the least count proves its phrases rare, and no branch is grown
-   through them.  The buckets of a large corpus fill up, which costs work, not
-   results.
-2. A third pass cuts the text into suffixes of at most five words and adds up equal
+1. Passes over the text count words, then pairs, then triples, in a fixed number of
+   hash buckets.  A bucket below the least count proves its phrases rare, and no
+   branch is grown through them.  The buckets of a large corpus fill up, which costs
+   work, not results.
+2. A last pass cuts the text into suffixes of at most five words and adds up equal
    ones.  These are the leaves.
 3. Leaves are grouped by their first word.  Where a word has more leaves than the
    memory budget allows, its group is split by the next word, and so on.  Each group
@@ -38,9 +38,13 @@ TOP = 2000
 #: Leaves of one subtree that a task holds at a time.
 GROUP_LEAVES = 4_000_000
 #: Text that a task counts at a time, in bytes.
-CHUNK_BYTES = 4_000_000
-#: Buckets of the filters, as a power of two: 16 MiB for each of the two.
+CHUNK_BYTES = 2_000_000
+#: Leaves that a task holds to add up equal ones.
+HELD_LEAVES = 800_000
+#: Filters are made for phrases of up to so many words, each with two to the power of ``FILTER_BITS`` buckets: 16 MiB.
+FILTERED_WORDS = 3
 FILTER_BITS = 27
+PART_BUCKETS = 1 << 17
 
 #: A byte that UTF-8 never uses stands for every cut between pieces.
 _CUT = b"\xff"
@@ -134,26 +138,45 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
 
 
 def _filter(texts: DataFrame, filters: list[Broadcast], min_count: int) -> Broadcast:
-    """Bits of the buckets that hold ``min_count`` phrases, one word longer than those of the last filter."""
+    """Bits of the buckets that hold ``min_count`` phrases, one word longer than those of the last filter.
+
+    The buckets are dealt out in parts; a row carries a chunk's counts for one part, four bytes each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [np.frombuffer(f.value, np.uint8) for f in filters]
         for chunk in _chunks(batches):
             words = chunk.longer(chunk.frequent(known)[-1]) if known else np.arange(len(chunk.starts))
             buckets, counts = np.unique(chunk.buckets(len(known) + 1, words), return_counts=True)
-            for i in range(0, len(buckets), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(buckets[i:i + 100_000]), pa.array(counts[i:i + 100_000])],
-                                                 names=["bucket", "n"])
-
-    counted = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    # Spark numbers the bits of its bitmaps from 1.
-    position = F.col("bucket") + 1
-    full = (counted.where(F.col("n") >= min_count)
-            .groupBy(F.bitmap_bucket_number(position).alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits")))
+            packed = (buckets % PART_BUCKETS | np.minimum(counts, min_count) * PART_BUCKETS).astype("<u8" if wide else "<u4")
+            parts, first = np.unique(buckets // PART_BUCKETS, return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts, pa.int32()), pa.array([c.tobytes() for c in np.split(packed, first[1:])][:len(parts)], pa.binary())],
+                names=["part", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, sums = None, np.zeros(0)
+
+        def full() -> pa.RecordBatch:
+            bits = np.packbits(sums >= min_count, bitorder="little").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits], pa.binary())], names=["part", "bits"])
+
+        for batch in batches:
+            for number, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if number != part:
+                    if part is not None:
+                        yield full()
+                    part, sums = number, np.zeros(PART_BUCKETS)
+                packed = np.frombuffer(counts.as_buffer(), "<u8" if wide else "<u4")
+                sums[packed % PART_BUCKETS] += packed // PART_BUCKETS
+        if part is not None:
+            yield full()
+
+    wide = min_count * PART_BUCKETS >= 1 << 32
+    counted = texts.mapInArrow(count, "part int, counts binary").repartition("part").sortWithinPartitions("part")
     bits = bytearray((1 << FILTER_BITS) // 8)
-    for part, some in full.collect():
-        bits[(part - 1) * len(some):part * len(some)] = some
+    for part, some in counted.mapInArrow(add_up, "part int, bits binary").collect():
+        bits[part * len(some):(part + 1) * len(some)] = some
     return texts.sparkSession.sparkContext.broadcast(bytes(bits))
 
 
@@ -177,18 +200,23 @@ def suffixes(texts: DataFrame, filters: list[Broadcast], max_words: int = MAX_WO
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _added_up(windows(batches))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [np.frombuffer(f.value, np.uint8) for f in filters]
         for chunk in _chunks(batches):
             langs = chunk.langs
             numbers, counts = np.unique(chunk.lang, return_counts=True)
             yield _rows([langs[i] for i in numbers], [b""] * len(numbers), counts)
-            single, pairs = chunk.frequent(known)
-            length, paired = np.zeros(len(chunk.starts) + 1, np.int8), np.zeros(len(chunk.starts) + 1, bool)
-            length[single], paired[pairs] = 1, True
-            reach = pairs
-            for size in range(2, max_words + 1):
+            found = chunk.frequent(known)
+            length, last = np.zeros(len(chunk.starts) + 1, np.int8), np.zeros(len(chunk.starts) + 1, bool)
+            for size, reach in enumerate(found, 1):
                 length[reach] = size
-                reach = reach[paired[reach + size - 1]]
+            last[found[-1]] = True
+            for size in range(len(found) + 1, max_words + 1):
+                reach = reach[last[reach + size - len(found)]]
+                length[reach] = size
+            single = found[0]
             word = np.zeros(len(chunk.starts), np.int64)
             word[single], spelling = chunk.numbered(single)
             for size in range(1, max_words + 1):
@@ -201,6 +229,28 @@ def suffixes(texts: DataFrame, filters: list[Broadcast], max_words: int = MAX_WO
     return texts.mapInArrow(cut, "lang string, phrase string, n long")
 
 
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up equal phrases as long as those held stay few."""
+    held: list[pa.RecordBatch] = []
+    rows = 0
+
+    def merged() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return table.rename_columns(["lang", "phrase", "n"]).to_batches(max_chunksize=50_000)
+
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows > HELD_LEAVES:
+            held = merged()
+            rows = sum(map(len, held))
+            if rows > HELD_LEAVES // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from merged()
+
+
 def _rows(langs: list[bytes], phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(langs, pa.binary()).cast(pa.string()),
                                        pa.array(phrases, pa.binary()).cast(pa.string()),
@@ -261,7 +311,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", max_w
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     filters: list[Broadcast] = []
-    for _ in range(2):
+    for _ in range(min(FILTERED_WORDS, max_words)):
         filters.append(_filter(texts, filters, min_count))
     leaves = stored(suffixes(texts, filters, max_words), "phrase-leaves")
 
