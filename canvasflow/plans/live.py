@@ -48,7 +48,7 @@ class LivePlacements:
     def load(self, batch: DataFrame) -> None:
         """Merges a batch of lines; batches may come in any order, overlap and be loaded again."""
         spark = batch.sparkSession
-        number = 1 + max((v[-1] for t in (self.lines, self.clean, self.quarantine) for v in t.versions(spark).values()), default=0)
+        number = 1 + max(0, *(t.last_batch(spark) for t in (self.lines, self.clean, self.quarantine)))
         touched = self.lines.update(batch.select(*LINES_SCHEMA.names), number, lambda rows: rows.dropDuplicates(["delivery_id"]))
         placements = merged_lines(self.lines.read(spark, parts=touched)).persist()
         late = F.coalesce(F.col("ts") > F.col("received_at"), F.lit(False))

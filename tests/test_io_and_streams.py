@@ -1,6 +1,7 @@
 """Sinks and streams: written outputs read back, reruns replace, and streams
 resume after a restart with the batch result.  Input rows are made up."""
 
+import json
 import os
 
 import pytest
@@ -118,14 +119,37 @@ def test_only_touched_parts_are_rewritten_and_a_replay_changes_nothing(spark, tm
     add([("a1", 1), ("b1", 2)], 0)
     add([("a1", 4), ("a2", 1)], 1)
     add([("a1", 4), ("a2", 1)], 1)
-    assert table.versions(spark) == {"a": [0, 1], "b": [0]}
+    assert table.versions(spark) == {"a": 1, "b": 0}
+    assert table.versions(spark, 1) == {"a": 0, "b": 0}
     assert_same_rows(table.read(spark), [("a1", 5), ("a2", 1), ("b1", 2)])
     add([("a1", 1)], 2)
-    assert table.versions(spark) == {"a": [1, 2], "b": [0]}
+    assert table.versions(spark) == {"a": 2, "b": 0}
     table.write(spark.createDataFrame([], schema), 3, ["b"])
     assert_same_rows(table.read(spark), [("a1", 6), ("a2", 1)])
 
 
+
+def test_a_table_keeps_few_folders_and_its_rows_across_restarts(spark, tmp_path):
+    schema = StructType.fromDDL("key string, count bigint")
+    path = tmp_path / "t"
+    for run in range(2):
+        table = PartedTable(str(path), schema, F.col("key"))
+        for batch in range(run * 5, run * 5 + 5):
+            table.update(spark.createDataFrame([("a", 1), (f"only{batch}", 1)][:1 + (batch == 0)], schema), batch, summed(["key"], "count"))
+        # Batch 0 still holds a part that no later batch replaced; each run leaves its last two versions.
+        assert len(list(path.glob("v=*"))) == 3 + 2 * run
+    assert_same_rows(table.read(spark), [("a", 10), ("only0", 1)])
+    # A job stopped while it wrote the index: the batch starts again from the index before it.
+    newest = max(path.glob("_index-*"), key=lambda f: json.loads(f.read_text())["batch"])
+    newest.write_text(newest.read_text()[:20])
+    newest.with_name(f".{newest.name}.crc").unlink()
+    assert_same_rows(table.read(spark), [("a", 9), ("only0", 1)])
+    table.update(spark.createDataFrame([("a", 1)], schema), 9, summed(["key"], "count"))
+    assert_same_rows(table.read(spark), [("a", 10), ("only0", 1)])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.read(spark, before=3)
+
+
 def test_a_clock_far_ahead_changes_no_other_alert(spark, tmp_path):
     inbox, out, ckpt = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
     # Made-up lines: the second file holds one time a month ahead, the third goes on where the first ended.
