@@ -1,4 +1,4 @@
-"""Token counts: batches balanced by size, long texts cut at safe boundaries, only lengths returned.
+"""Token counts: batches balanced by bytes, long texts cut at safe boundaries, only lengths returned.
 
 A boundary is safe where one blank stands between two words: the tokens of both
 sides are then those of the whole text.  Each tokenizer is asked once whether
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from canvasflow.llm.common import read_table, whole_text
 from canvasflow.llm.tokenizers import TokenizerFile
 
-#: Characters in a piece of a long text, and in the texts encoded at once.
+#: Characters in a piece of a long text, and bytes in the texts encoded at once.
 PIECE_CHARS = 16_384
-BATCH_CHARS = 1_048_576
+BATCH_BYTES = 1_048_576
 TOKEN_LIMIT = 4096
 
 _PROBES = ("one two", "a, b", "Über uns", "x y1")
@@ -60,7 +60,7 @@ def pieces(text: str, dropped: int | None, size: int = PIECE_CHARS) -> Iterator[
 
 
 def token_counts(text: str | Column, file: TokenizerFile, piece_chars: int = PIECE_CHARS,
-                 batch_chars: int = BATCH_CHARS) -> Column:
+                 batch_bytes: int = BATCH_BYTES) -> Column:
     """Number of tokens of every whole text."""
 
     @F.pandas_udf("long")
@@ -68,16 +68,16 @@ def token_counts(text: str | Column, file: TokenizerFile, piece_chars: int = PIE
         count = encoder(file)
         dropped = safe_cut(count)
         for texts in batches:
-            totals, owners, waiting, chars = [0] * len(texts), [], [], 0
+            totals, owners, waiting, size = [0] * len(texts), [], [], 0
             for row, text in enumerate(texts):
                 for piece in pieces(text, dropped, piece_chars):
                     owners.append(row)
                     waiting.append(piece)
-                    chars += len(piece)
-                    if chars >= batch_chars:
+                    size += len(piece.encode("utf-8", "replace"))
+                    if size >= batch_bytes:
                         for owner, n in zip(owners, count(waiting)):
                             totals[owner] += n
-                        owners, waiting, chars = [], [], 0
+                        owners, waiting, size = [], [], 0
             for owner, n in zip(owners, count(waiting) if waiting else []):
                 totals[owner] += n
             yield pd.Series(totals, dtype="int64")

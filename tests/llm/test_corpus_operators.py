@@ -251,7 +251,7 @@ def test_hilbert_curve_moves_one_step_at_a_time():
 def test_token_counts_of_cut_texts(docs, name):
     file = TokenizerFile.read(name)
     count = token_counts.encoder(file)
-    rows = docs.select("text", token_counts.token_counts("text", file, piece_chars=40, batch_chars=500).alias("n"))
+    rows = docs.select("text", token_counts.token_counts("text", file, piece_chars=40, batch_bytes=500).alias("n"))
     for text, n in rows.collect():
         assert n == count([text or ""])[0]
 
