@@ -172,6 +172,63 @@ ACTIVITY_HEATMAP_SQL = f"""SELECT CAST(floor(x / 10) AS INTEGER) AS tile_x, CAST
        count(*) AS count FROM ({PREPARED_PLACEMENTS}) AS p WHERE x IS NOT NULL GROUP BY 1, 2"""
 
 
+#: Zoom levels of the heat map: tiles are 1, 2, 4, ... pixels wide, the last as wide as the whole canvas.
+ZOOM_LEVELS = 12
+
+
+def heatmap_zoom_levels(placements: DataFrame, levels: int = ZOOM_LEVELS) -> DataFrame:
+    """Lines per tile at every zoom level: a tile of level ``n`` is ``2 ** n`` pixels wide and high.
+
+    The log is read and shuffled once, for the counts per pixel; all levels come from those.
+    Any strict ``x,y`` counts, even off the canvas.  Tiles without a line have no row.
+    """
+    pixels = count_by(with_pixel(placements).where(F.col("x").isNotNull()), PIXEL_KEYS)
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
+    tiles = pixels.select(level, "x", "y", "count").select(
+        "level", F.expr("shiftright(x, level)").alias("tile_x"), F.expr("shiftright(y, level)").alias("tile_y"), "count")
+    return tiles.groupBy("level", "tile_x", "tile_y").agg(F.sum("count").alias("count"))
+
+
+HEATMAP_ZOOM_LEVELS_SQL = f"""SELECT CAST(level AS INTEGER) AS level, CAST(x // (1 << level) AS INTEGER) AS tile_x,
+       CAST(y // (1 << level) AS INTEGER) AS tile_y, count(*) AS count
+FROM ({PREPARED_PLACEMENTS}) AS p, range({ZOOM_LEVELS}) AS l(level) WHERE x IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def repeated_artwork(placements: DataFrame, size: int = 4, min_colors: int = 3) -> DataFrame:
+    """Square blocks of the final canvas that show the same picture in several places.
+
+    One row for each such place: its upper left pixel, how many places show the picture, and the
+    first of them (by x, then y).  Only blocks with every pixel painted and at least ``min_colors``
+    colours count, so that plain areas match nothing.  Blocks may start at any pixel and overlap: a
+    larger copy appears as neighbouring rows.
+
+    A block's rows of pixels are gathered along x first, then the rows along y, so each pixel
+    is looked at ``2 * size`` times instead of ``size * size`` times.  Places are counted,
+    never paired.
+    """
+    final = canvas_state_at(placements).select("x", "y", F.col("pixel_color").alias("color"))
+    along_x = Window.partitionBy("y").orderBy("x").rangeBetween(0, size - 1)
+    along_y = Window.partitionBy("x").orderBy("y").rangeBetween(0, size - 1)
+    rows = final.select("x", "y", F.collect_list("color").over(along_x).alias("row")).where(F.size("row") == size)
+    blocks = rows.select("x", "y", F.collect_list("row").over(along_y).alias("picture")).where(
+        (F.size("picture") == size) & (F.size(F.array_distinct(F.flatten("picture"))) >= min_colors))
+    pictures = blocks.select("x", "y", F.sha2(F.to_json("picture"), 256).alias("picture"))
+    repeated = pictures.groupBy("picture").agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("x", "y")).alias("first")).where(
+        F.col("places") > 1)
+    return pictures.join(repeated, "picture").select(
+        "x", "y", "places", F.col("first.x").alias("first_x"), F.col("first.y").alias("first_y"))
+
+
+REPEATED_ARTWORK_SQL = f"""WITH final AS ({FINAL_CANVAS_SQL}), blocks AS (
+  SELECT a.x, a.y, list(b.pixel_color ORDER BY b.y, b.x) AS picture
+  FROM final AS a JOIN (SELECT *, x - dx AS left_x, y - dy AS top_y FROM final, range(4) AS i(dx), range(4) AS j(dy)) AS b
+    ON b.left_x = a.x AND b.top_y = a.y
+  GROUP BY a.x, a.y HAVING count(*) = 16 AND count(DISTINCT b.pixel_color) >= 3)
+SELECT x, y, places, first.x AS first_x, first.y AS first_y FROM (
+  SELECT x, y, count(*) OVER (PARTITION BY picture) AS places,
+         min({{'x': x, 'y': y}}) OVER (PARTITION BY picture) AS first FROM blocks) AS p WHERE places > 1"""
+
+
 def top_pixels_per_day(placements: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC date, the ``k`` pixels with most lines (ties by x, then y)."""
     lines = prepared(placements).where(F.col("ts").isNotNull() & F.col("x").isNotNull())
@@ -243,6 +300,14 @@ def run_activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return activity_heatmap(read_placements(spark, folder))
 
 
+def run_heatmap_zoom_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return heatmap_zoom_levels(read_placements(spark, folder))
+
+
+def run_repeated_artwork(spark: SparkSession, folder: str) -> DataFrame:
+    return repeated_artwork(read_placements(spark, folder))
+
+
 def run_top_pixels_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return top_pixels_per_day(read_placements(spark, folder))
 

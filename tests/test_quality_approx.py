@@ -1,7 +1,9 @@
 """Validation, duplicates, ingest and the sketch-based estimates."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from canvasflow.operators.prepare import timed
 from canvasflow.plans import approx as ap
 from canvasflow.plans import quality as q
 from tests.conftest import assert_same_rows, duck_rows, scale_folder
@@ -70,3 +72,22 @@ def test_sample_is_reproducible_and_even(spark, small):
     for d, n in totals.items():
         if n >= 2000:
             assert abs(sampled.get(d, 0) / n - 0.2) < 0.03
+
+
+def test_user_sketches_answer_any_span_of_hours(spark, small, tmp_path):
+    """Stored in two parts, as a log that grows; estimates stay within 5% of the exact numbers."""
+    raw = ap.read_placements(spark, small)
+    sketches = ap.user_sketches(raw)
+    noon = F.lit("2025-07-01 12:00:00").cast("timestamp")
+    sketches.where(F.col("hour_start") < noon).write.parquet(str(tmp_path / "users"))
+    sketches.where(F.col("hour_start") >= noon).write.mode("append").parquet(str(tmp_path / "users"))
+    stored = spark.read.parquet(str(tmp_path / "users"))
+    exact = dict(duck_rows(small, ap.ROLLING_ACTIVE_USERS_SQL))
+    found = {r.hour_start: r.users_estimate for r in ap.rolling_active_users(stored).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[hour] - users) <= 0.05 * users for hour, users in exact.items())
+    start, end = "2025-06-30 05:00:00", "2025-07-02 17:00:00"
+    users = timed(raw).where(F.col("ts").between(start, end) & (F.col("ts") < end)).select(F.count_distinct("user_id")).first()[0]
+    assert abs(ap.users_between(stored, start, end).first()[0] - users) <= 0.05 * users
+    assert ap.users_between(stored, "1999-01-01", "1999-01-02").first()[0] == 0
+    assert ap.rolling_active_users(stored.limit(0)).isEmpty()
