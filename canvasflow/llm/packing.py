@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -142,16 +142,24 @@ class WordTokens:
         # Special tokens are written in brackets with a bar and keep their case.
         return (data.lower() if self.ignores_case and b"<|" not in data else data).split()
 
+    def _codes(self, words: list[bytes]) -> np.ndarray:
+        """The number of every word; -1 for those not in the table."""
+        return np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self._split(t) for t in texts]
-        words = set().union(*split)
-        missing = words - self.codes.keys()
-        if len(self.codes) + len(missing) > self.most:
+        coded = [self._codes(ws) for ws in split]
+        gaps = [np.flatnonzero(codes < 0).tolist() for codes in coded]
+        missing = {ws[i] for ws, places in zip(split, gaps) for i in places}
+        if missing and len(self.codes) + len(missing) > self.most:
             self._clear()
-            missing = words
-        if missing:
+            self._learn(list(set().union(*split)))
+            coded = [self._codes(ws) for ws in split]
+        elif missing:
             self._learn(list(missing))
-        return [self._ids(np.fromiter(map(self.codes.__getitem__, ws), np.int64, len(ws))) for ws in split]
+            for ws, codes, places in zip(split, coded, gaps):
+                codes[places] = [self.codes[ws[i]] for i in places]
+        return [self._ids(codes) for codes in coded]
 
     def _ids(self, codes: np.ndarray) -> np.ndarray:
         lengths = self.lengths[codes]
