@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from canvasflow.plans import users
+from canvasflow.plans import models, users
 from canvasflow.sources.tables import read_placements
 
 
@@ -16,3 +16,7 @@ def exchanges(df) -> list[str]:
 
 def test_profiles_send_every_line_once(spark, tiny):
     assert exchanges(users.user_activity_profile(read_placements(spark, tiny))) == ["user_id"]
+
+
+def test_features_are_computed_once_for_clustering(spark, tiny):
+    assert exchanges(models.user_behaviour_clusters(read_placements(spark, tiny))) == []
