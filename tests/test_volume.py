@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from canvasflow.plans import models, users
+from canvasflow.plans import hourly, models, users
 from canvasflow.sources.tables import read_placements
 
 
@@ -18,5 +18,10 @@ def test_profiles_send_every_line_once(spark, tiny):
     assert exchanges(users.user_activity_profile(read_placements(spark, tiny))) == ["user_id"]
 
 
+def test_rolling_windows_send_no_user_per_window(spark, tiny):
+    keys = exchanges(hourly.rolling_hour_activity(read_placements(spark, tiny)))
+    assert [k for k in keys if "user_id" in k] == ["user_id"]
+
+
 def test_features_are_computed_once_for_clustering(spark, tiny):
     assert exchanges(models.user_behaviour_clusters(read_placements(spark, tiny))) == []
