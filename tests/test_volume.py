@@ -1,10 +1,12 @@
-"""How often the long user ids are sent between tasks; what is sent decides how large a log a query can take."""
+"""How often long user ids and whole logs are sent or written; this decides how large a log a query can take."""
 
 from __future__ import annotations
 
 import re
 
-from canvasflow.plans import hourly, models, users
+import pytest
+
+from canvasflow.plans import graphs, hourly, models, users
 from canvasflow.sources.tables import read_placements
 
 
@@ -18,10 +20,29 @@ def test_profiles_send_every_line_once(spark, tiny):
     assert exchanges(users.user_activity_profile(read_placements(spark, tiny))) == ["user_id"]
 
 
+def test_features_are_computed_once_for_clustering(spark, tiny):
+    assert exchanges(models.user_behaviour_clusters(read_placements(spark, tiny))) == []
+
+
 def test_rolling_windows_send_no_user_per_window(spark, tiny):
     keys = exchanges(hourly.rolling_hour_activity(read_placements(spark, tiny)))
     assert [k for k in keys if "user_id" in k] == ["user_id"]
 
 
-def test_features_are_computed_once_for_clustering(spark, tiny):
-    assert exchanges(models.user_behaviour_clusters(read_placements(spark, tiny))) == []
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The column types of every table that is checkpointed."""
+    frame, types = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args):
+        types.append([t for _, t in df.dtypes])
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return types
+
+
+def test_ranking_writes_user_ids_once(spark, tiny, written):
+    graphs.user_overwrite_rank(read_placements(spark, tiny))
+    assert sum("string" in types for types in written) == 1
