@@ -46,3 +46,8 @@ def written(spark, monkeypatch):
 def test_ranking_writes_user_ids_once(spark, tiny, written):
     graphs.user_overwrite_rank(read_placements(spark, tiny))
     assert sum("string" in types for types in written) == 1
+
+
+def test_communities_write_user_ids_once(spark, tiny, written):
+    models.user_communities(read_placements(spark, tiny))
+    assert sum("string" in types for types in written) == 1
