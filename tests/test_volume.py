@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from canvasflow.plans import graphs, hourly, models, users
+from canvasflow.plans import graphs, histories, hourly, models, users
 from canvasflow.sources.tables import read_placements
 
 
@@ -51,3 +51,10 @@ def test_ranking_writes_user_ids_once(spark, tiny, written):
 def test_communities_write_user_ids_once(spark, tiny, written):
     models.user_communities(read_placements(spark, tiny))
     assert sum("string" in types for types in written) == 1
+
+
+def test_neighbours_are_asked_without_user_ids(spark, tiny, monkeypatch):
+    asked, scan = [], histories.with_running_max
+    monkeypatch.setattr(histories, "with_running_max", lambda df, *a, **k: asked.append(df) or scan(df, *a, **k))
+    histories.user_neighbour_match(read_placements(spark, tiny))
+    assert "user_id" not in asked[0].schema["line"].dataType.names
