@@ -7,7 +7,7 @@ import re
 import pytest
 
 from canvasflow.plans import graphs, histories, hourly, models, users
-from canvasflow.sources.tables import read_placements
+from canvasflow.sources.tables import read_placements, read_regions
 
 
 def exchanges(df) -> list[str]:
@@ -58,3 +58,8 @@ def test_neighbours_are_asked_without_user_ids(spark, tiny, monkeypatch):
     monkeypatch.setattr(histories, "with_running_max", lambda df, *a, **k: asked.append(df) or scan(df, *a, **k))
     histories.user_neighbour_match(read_placements(spark, tiny))
     assert "user_id" not in asked[0].schema["line"].dataType.names
+
+
+def test_attacks_order_the_log_once(spark, tiny):
+    found = histories.drawing_attacks(read_placements(spark, tiny), read_regions(spark, tiny))
+    assert "x, y" not in exchanges(found)
