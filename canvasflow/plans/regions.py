@@ -11,6 +11,7 @@ from canvasflow.operators.ranking import count_by, top_k_per_group, value_at_sha
 from canvasflow.operators.regions import lines_in_regions
 from canvasflow.plans.canvas import CHANGES_SQL, PIXEL_KEYS, PIXEL_LINE_ORDER, pixel_keys, with_changes
 from canvasflow.plans.sqlparts import PIXEL_ORDER, PREPARED_PLACEMENTS
+from canvasflow.session import ensure_checkpoint_dir
 from canvasflow.sources.tables import read_placements, read_regions
 
 
@@ -87,8 +88,10 @@ def drawing_repairs(placements: DataFrame, regions: DataFrame, heavy=DETECT) ->
     following = with_previous(changes, PIXEL_KEYS, PIXEL_LINE_ORDER, ["ts", "replaced"], heavy=heavy)
     # A repair is counted at the change that brings the colour back: the pixel, so the region, is the same.
     repair = F.when(F.col("pixel_color") == F.col("prev_replaced"), F.unix_micros("ts") - F.unix_micros("prev_ts"))
+    # Written once: the totals and the median both read the times.
+    ensure_checkpoint_dir(placements.sparkSession)
     times = lines_in_regions(following.select(*PIXEL_KEYS, repair.alias("us")), regions).groupBy("region_id", "us").agg(
-        F.count(F.lit(1)).alias("n"))
+        F.count(F.lit(1)).alias("n")).checkpoint()
     per_region = times.groupBy("region_id").agg(
         F.sum("n").alias("changes"), F.sum(F.when(F.col("us").isNotNull(), F.col("n"))).alias("repaired"))
     median = value_at_share(times.where(F.col("us").isNotNull()), ["region_id"], "us", "n", 50, 60_000_000)

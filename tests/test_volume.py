@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from canvasflow.plans import graphs, histories, hourly, models, users
+from canvasflow.plans import graphs, histories, hourly, models, regions, users
 from canvasflow.sources.tables import read_placements, read_regions
 
 
@@ -63,3 +63,8 @@ def test_neighbours_are_asked_without_user_ids(spark, tiny, monkeypatch):
 def test_attacks_order_the_log_once(spark, tiny):
     found = histories.drawing_attacks(read_placements(spark, tiny), read_regions(spark, tiny))
     assert "x, y" not in exchanges(found)
+
+
+def test_repairs_order_the_log_once(spark, tiny):
+    found = regions.drawing_repairs(read_placements(spark, tiny), read_regions(spark, tiny))
+    assert "x, y" not in exchanges(found)
