@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from canvasflow.plans import graphs, histories, hourly, models, regions, users
+from canvasflow.plans import graphs, histories, hourly, jobs, models, regions, users
 from canvasflow.sources.tables import read_placements, read_regions
 
 
@@ -68,3 +70,27 @@ def test_attacks_order_the_log_once(spark, tiny):
 def test_repairs_order_the_log_once(spark, tiny):
     found = regions.drawing_repairs(read_placements(spark, tiny), read_regions(spark, tiny))
     assert "x, y" not in exchanges(found)
+
+
+IDS = 5000
+
+
+@pytest.fixture(scope="module")
+def long_ids(spark, tmp_path_factory):
+    """A folder of CSV files whose lines each have a user id of 88 random letters, made up for these tests."""
+    folder = str(tmp_path_factory.mktemp("ids") / "placements")
+    digest = F.unhex(F.concat(F.sha2(F.col("id").cast("string"), 512), F.lit("00ff")))
+    letters = F.regexp_replace(F.base64(digest), r"\s", "").alias("user_id")
+    spark.range(0, IDS, 1, 1).select(F.lit("2022-04-01 12:00:00 UTC").alias("timestamp"), letters,
+                                     F.lit("#000000").alias("pixel_color"), F.expr("id || ',1'").alias("coordinate")
+                                     ).write.option("header", "true").csv(folder)
+    return folder
+
+
+def bytes_per_line(folder) -> float:
+    return sum(f.stat().st_size for f in Path(folder).rglob("*.parquet")) / IDS
+
+
+def test_typed_table_stores_ids_in_less_than_their_letters(spark, long_ids, tmp_path):
+    jobs.ingest_placements_job(spark, long_ids, str(tmp_path / "typed"))
+    assert 66 < bytes_per_line(tmp_path / "typed") < 85
