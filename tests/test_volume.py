@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from canvasflow.plans import graphs, histories, hourly, jobs, models, regions, users
 from canvasflow.sources.tables import read_placements, read_regions
+from canvasflow.streaming import jobs as streams
 
 
 def exchanges(df) -> list[str]:
@@ -94,3 +95,8 @@ def bytes_per_line(folder) -> float:
 def test_typed_table_stores_ids_in_less_than_their_letters(spark, long_ids, tmp_path):
     jobs.ingest_placements_job(spark, long_ids, str(tmp_path / "typed"))
     assert 66 < bytes_per_line(tmp_path / "typed") < 85
+
+
+def test_streamed_table_stores_ids_in_less_than_their_letters(spark, long_ids, tmp_path):
+    streams.run_until_done(streams.start_ingest(spark, long_ids, str(tmp_path / "typed"), str(tmp_path / "progress")))
+    assert 66 < bytes_per_line(tmp_path / "typed") < 85
