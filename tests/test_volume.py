@@ -100,3 +100,9 @@ def test_typed_table_stores_ids_in_less_than_their_letters(spark, long_ids, tmp_
 def test_streamed_table_stores_ids_in_less_than_their_letters(spark, long_ids, tmp_path):
     streams.run_until_done(streams.start_ingest(spark, long_ids, str(tmp_path / "typed"), str(tmp_path / "progress")))
     assert 66 < bytes_per_line(tmp_path / "typed") < 85
+
+
+def test_reports_copy_the_log_in_less_than_its_ids(spark, long_ids, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "scratch_path", lambda _, purpose: str(tmp_path / purpose))
+    jobs.publish_event_reports_job(spark, long_ids, str(tmp_path / "reports"))
+    assert 66 < bytes_per_line(tmp_path / "event-log") < 85
