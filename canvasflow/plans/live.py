@@ -6,6 +6,7 @@ Both jobs may be stopped at any point and run again: a second run of the same li
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ LINES_SCHEMA = StructType([*_LINE, *_TEXTS])
 PLACEMENTS_SCHEMA = StructType([*_LINE, StructField("ts", TimestampType()), *_TEXTS[1:], StructField("copies", LongType())])
 
 
+#: An hour's lines are dealt out to so many tasks by their texts.
+SLICES = 8
+
+
 def _hour_of(ts: Column) -> Column:
     """The hours since the epoch, or ``none`` without a time."""
     return F.coalesce(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("string"), F.lit("none"))
@@ -38,6 +43,9 @@ class LivePlacements:
     the least delivery number of its equal lines and their number; those whose time lies after their
     receipt are quarantined.  All three are divided by the hour of the placement's time, which equal
     lines share, so a batch rewrites only the hours that it touches.
+
+    Lines are sent once for each batch: to the task of their hour and texts, where copies are found,
+    equal lines are merged and all three tables are written.
     """
 
     def __init__(self, path: str) -> None:
@@ -49,20 +57,29 @@ class LivePlacements:
         """Merges a batch of lines; batches may come in any order, overlap and be loaded again."""
         spark = batch.sparkSession
         number = 1 + max(0, *(t.last_batch(spark) for t in (self.lines, self.clean, self.quarantine)))
-        touched = self.lines.update(batch.select(*LINES_SCHEMA.names), number, lambda rows: rows.dropDuplicates(["delivery_id"]))
-        placements = merged_lines(self.lines.read(spark, parts=touched)).persist()
+        batch = batch.select(*LINES_SCHEMA.names)
+        touched = self.lines.parts_of(batch)
+        known = self.lines.read(spark, number, touched).unionByName(batch)
+        place = {"_hour": self.lines.part, "_slice": F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(SLICES))}
+        lines = known.withColumns(place).repartition(*place).dropDuplicates([*place, "delivery_id"]).persist()
+        placements = merged_lines(lines, [*place]).persist()
         late = F.coalesce(F.col("ts") > F.col("received_at"), F.lit(False))
         try:
-            self.quarantine.write(placements.where(late), number, touched)
-            self.clean.write(placements.where(~late), number, touched)
+            self.lines.write(lines, number, touched, True)
+            self.quarantine.write(placements.where(late), number, touched, True)
+            self.clean.write(placements.where(~late), number, touched, True)
         finally:
             placements.unpersist()
+            lines.unpersist()
 
 
-def merged_lines(lines: DataFrame) -> DataFrame:
-    """One row per placement: lines with equal texts, under the least delivery number."""
+def merged_lines(lines: DataFrame, place: Sequence[str] = ()) -> DataFrame:
+    """One row per placement: lines with equal texts, under the least delivery number.
+
+    ``place`` names columns that follow from the texts and say which task holds a line.
+    """
     first = F.min(F.struct("delivery_id", "received_at")).alias("first")
-    return with_time(lines.groupBy(*RAW_COLUMNS).agg(first, F.count("*").alias("copies"))).select(
+    return with_time(lines.groupBy(*place, *RAW_COLUMNS).agg(first, F.count("*").alias("copies"))).select(
         "first.delivery_id", "first.received_at", "ts", "user_id", "pixel_color", "coordinate", "copies")
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from canvasflow.sources.sinks import PARQUET_CODEC
+
 PART = "part"
 _HELD = "_held"
 #: The index before the last batch and the one after it; the older is overwritten, so one is always whole.
@@ -90,16 +92,20 @@ class PartedTable:
     def parts_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in rows.select(self.part).distinct().collect()]
 
-    def write(self, rows: DataFrame, batch: int, parts: list[str]) -> None:
-        """Replaces ``parts``, which hold all of ``rows``, by version ``batch``; a part may become empty."""
+    def write(self, rows: DataFrame, batch: int, parts: list[str], gathered: bool = False) -> None:
+        """Replaces ``parts``, which hold all of ``rows``, by version ``batch``; a part may become empty.
+
+        Rows are sent to the tasks of their parts first, unless they are ``gathered`` there already.
+        """
         spark = rows.sparkSession
         fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         held = rows.select(*fields, F.lit(True).alias(_HELD), self.part.alias(PART))
         # One row without content marks each part as written, also when it has no other row.
         marks = spark.createDataFrame([(p,) for p in parts], StructType([StructField(PART, StringType())]))
         marks = marks.withColumn(_HELD, F.lit(False))
-        (held.unionByName(marks, allowMissingColumns=True).hint("rebalance", PART)
-         .write.mode("overwrite").partitionBy(PART).parquet(f"{self.path}/{self._folder(batch)}"))
+        both = held.unionByName(marks.coalesce(1), allowMissingColumns=True)
+        ((both if gathered else both.hint("rebalance", PART))
+         .write.mode("overwrite").option("compression", PARQUET_CODEC).partitionBy(PART).parquet(f"{self.path}/{self._folder(batch)}"))
         _, known, older = self._newest(spark, batch)
         files, path = self._file(spark, older)
         stream = files.create(path, True)

@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from canvasflow.plans import graphs, histories, hourly, jobs, models, regions, users
-from canvasflow.sources.tables import read_placements, read_regions
+from canvasflow.plans import canvas, graphs, histories, hourly, jobs, live, models, regions, users
+from canvasflow.session import scratch_path
+from canvasflow.sources.tables import read_live_placements, read_placements, read_regions
 from canvasflow.streaming import jobs as streams
+from canvasflow.streaming.tables import PartedTable
 
 
 def exchanges(df) -> list[str]:
@@ -106,3 +108,29 @@ def test_reports_copy_the_log_in_less_than_its_ids(spark, long_ids, tmp_path, mo
     monkeypatch.setattr(jobs, "scratch_path", lambda _, purpose: str(tmp_path / purpose))
     jobs.publish_event_reports_job(spark, long_ids, str(tmp_path / "reports"))
     assert 66 < bytes_per_line(tmp_path / "event-log") < 85
+
+
+def test_stream_tables_store_ids_in_less_than_their_letters(spark, long_ids, tmp_path):
+    streams.run_until_done(streams.start_canvas_state(spark, long_ids, str(tmp_path / "canvas"), str(tmp_path / "progress")))
+    rows = streams.read_canvas_state(spark, str(tmp_path / "canvas"))
+    assert rows.count() == IDS and bytes_per_line(tmp_path / "canvas") < 66 + 64 * 40
+
+
+def test_survival_orders_the_log_once(spark, tiny):
+    assert exchanges(histories.color_survival(read_placements(spark, tiny))).count("x, y") == 1
+
+
+def test_survival_is_the_same_with_heavy_pixels(spark, tiny):
+    log = read_placements(spark, tiny)
+    heavy = log.sparkSession.createDataFrame(
+        canvas.pixel_keys(log).groupBy("x", "y").count().orderBy(F.desc("count")).limit(5).select("x", "y").collect())
+    heavy = heavy.select(F.col("x").cast("int"), F.col("y").cast("int"))
+    split, plain = (sorted(histories.color_survival(log, heavy=h).collect()) for h in (heavy, None))
+    assert len(plain) > 0 and split == plain
+
+
+def test_live_lines_are_sent_by_hour_and_texts(spark, tiny, monkeypatch):
+    sent, write = [], PartedTable.write
+    monkeypatch.setattr(PartedTable, "write", lambda table, rows, *rest: sent.append(exchanges(rows)) or write(table, rows, *rest))
+    live.LivePlacements(scratch_path(spark, "test-live")).load(read_live_placements(spark, tiny))
+    assert sent[0] == ["_hour, _slice"]
