@@ -134,3 +134,11 @@ def test_live_lines_are_sent_by_hour_and_texts(spark, tiny, monkeypatch):
     monkeypatch.setattr(PartedTable, "write", lambda table, rows, *rest: sent.append(exchanges(rows)) or write(table, rows, *rest))
     live.LivePlacements(scratch_path(spark, "test-live")).load(read_live_placements(spark, tiny))
     assert sent[0] == ["_hour, _slice"]
+
+
+def test_region_activity_keeps_no_long_ids(spark, long_ids, tmp_path):
+    out = str(tmp_path / "regions")
+    everywhere = spark.createDataFrame([(1, 0, 0, IDS, 1)], "region_id long, x0 int, y0 int, x1 int, y1 int")
+    streams.run_until_done(streams.start_region_activity(spark, long_ids, everywhere, out, str(tmp_path / "progress")))
+    assert streams.read_region_activity(spark, out).first().users == IDS
+    assert bytes_per_line(tmp_path / "regions" / "by_user") < 30
