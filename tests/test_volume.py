@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from canvasflow.functions.ids import packed_id, unpacked_id
 from canvasflow.plans import canvas, graphs, histories, hourly, jobs, live, models, regions, users
 from canvasflow.session import scratch_path
 from canvasflow.sources.tables import read_live_placements, read_placements, read_regions
@@ -144,3 +145,20 @@ def test_region_activity_keeps_no_long_ids(spark, long_ids, tmp_path):
     streams.run_until_done(streams.start_region_activity(spark, long_ids, everywhere, out, str(tmp_path / "progress")))
     assert streams.read_region_activity(spark, out).first().users == IDS
     assert bytes_per_line(tmp_path / "regions" / "by_user") < 30
+
+
+def test_packed_ids_are_shorter_and_come_back_as_they_were(spark):
+    texts = ["ab+/" * 22, "abc", "ab==", "abcd\r\n", "", "\x01é", "aB==", "YQ==", None]  # made up; only some are base64
+    rows = spark.createDataFrame([(t,) for t in texts], "id string").withColumn("packed", packed_id("id")).select(
+        "id", F.length("packed").alias("size"), unpacked_id("packed").alias("back")).collect()
+    assert [row.back for row in rows] == texts and rows[0].size == 67
+
+
+def test_pairs_that_met_once_are_not_sent(spark, tiny, monkeypatch):
+    log = read_placements(spark, tiny)
+    found = canvas.user_overwrite_pairs(log)
+    assert "_pair" in exchanges(found)
+    monkeypatch.setattr(canvas, "PAIR_BUCKETS", 1)  # every pair may have met again
+    plain = canvas.overwrites(log).groupBy("victim", "attacker").count()
+    rows = sorted(map(tuple, plain.collect()))
+    assert rows and sorted(map(tuple, found.collect())) == rows == sorted(map(tuple, canvas.user_overwrite_pairs(log).collect()))
