@@ -115,13 +115,17 @@ class PartedTable:
             stream.close()
         self._delete_superseded(spark, batch, parts)
 
-    def update(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Rewrites the parts that ``rows`` touch from their old and new rows; returns the parts."""
+    def update(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame],
+               gathered: bool = False) -> list[str]:
+        """Rewrites the parts that ``rows`` touch from their old and new rows; returns the parts.
+
+        ``gathered`` says that ``combine`` has sent the rows to the tasks of their parts.
+        """
         rows = rows.persist()
         try:
             parts = self.parts_of(rows)
             old = self.read(rows.sparkSession, batch, parts)
-            self.write(combine(old.unionByName(rows.select(*self.schema.names))), batch, parts)
+            self.write(combine(old.unionByName(rows.select(*self.schema.names))), batch, parts, gathered)
         finally:
             rows.unpersist()
         return parts

@@ -162,3 +162,20 @@ def test_pairs_that_met_once_are_not_sent(spark, tiny, monkeypatch):
     plain = canvas.overwrites(log).groupBy("victim", "attacker").count()
     rows = sorted(map(tuple, plain.collect()))
     assert rows and sorted(map(tuple, found.collect())) == rows == sorted(map(tuple, canvas.user_overwrite_pairs(log).collect()))
+
+
+def test_cooldown_keeps_and_sends_no_long_ids(spark, long_ids, tmp_path):
+    out = str(tmp_path / "cooldown")
+    streams.run_until_done(streams.start_cooldown_alerts(spark, long_ids, out, str(tmp_path / "progress")))
+    assert bytes_per_line(tmp_path / "cooldown" / "lines") < 40
+
+
+def test_cooldown_reaches_into_the_next_hour_also_for_late_lines(spark, tmp_path):
+    out, inbox = str(tmp_path / "out"), str(tmp_path / "inbox")
+    for times in (["12:57:00", "13:01:00"], ["12:59:30", "13:01:00"]):
+        lines = [(f"2022-04-01 {t} UTC", "a user", "#000000", "1,1") for t in times]  # made up for this test
+        spark.createDataFrame(lines, "timestamp string, user_id string, pixel_color string, coordinate string").coalesce(1).write.mode(
+            "append").option("header", "true").csv(inbox)
+        streams.run_until_done(streams.start_cooldown_alerts(spark, inbox, out, str(tmp_path / "progress")))
+    alerts = streams.read_cooldown_alerts(spark, out).orderBy("ts").collect()
+    assert [(a.user_id, a.gap_seconds) for a in alerts] == [("a user", 150.0), ("a user", 90.0)]
