@@ -179,3 +179,16 @@ def test_cooldown_reaches_into_the_next_hour_also_for_late_lines(spark, tmp_path
         streams.run_until_done(streams.start_cooldown_alerts(spark, inbox, out, str(tmp_path / "progress")))
     alerts = streams.read_cooldown_alerts(spark, out).orderBy("ts").collect()
     assert [(a.user_id, a.gap_seconds) for a in alerts] == [("a user", 150.0), ("a user", 90.0)]
+
+
+@pytest.fixture
+def sent(monkeypatch):
+    """The exchanges behind every write to a stream's table."""
+    seen, write = [], PartedTable.write
+    monkeypatch.setattr(PartedTable, "write", lambda table, rows, *rest: seen.append(exchanges(rows)) or write(table, rows, *rest))
+    return seen
+
+
+def test_sessions_send_every_line_once(spark, long_ids, tmp_path, sent):
+    streams.run_until_done(streams.start_user_sessions(spark, long_ids, str(tmp_path / "out"), str(tmp_path / "progress")))
+    assert sent == [["_place"]]
