@@ -154,16 +154,6 @@ def test_packed_ids_are_shorter_and_come_back_as_they_were(spark):
     assert [row.back for row in rows] == texts and rows[0].size == 67
 
 
-def test_pairs_that_met_once_are_not_sent(spark, tiny, monkeypatch):
-    log = read_placements(spark, tiny)
-    found = canvas.user_overwrite_pairs(log)
-    assert "_pair" in exchanges(found)
-    monkeypatch.setattr(canvas, "PAIR_BUCKETS", 1)  # every pair may have met again
-    plain = canvas.overwrites(log).groupBy("victim", "attacker").count()
-    rows = sorted(map(tuple, plain.collect()))
-    assert rows and sorted(map(tuple, found.collect())) == rows == sorted(map(tuple, canvas.user_overwrite_pairs(log).collect()))
-
-
 def test_cooldown_keeps_and_sends_no_long_ids(spark, long_ids, tmp_path):
     out = str(tmp_path / "cooldown")
     streams.run_until_done(streams.start_cooldown_alerts(spark, long_ids, out, str(tmp_path / "progress")))
@@ -181,6 +171,16 @@ def test_cooldown_reaches_into_the_next_hour_also_for_late_lines(spark, tmp_path
     assert [(a.user_id, a.gap_seconds) for a in alerts] == [("a user", 150.0), ("a user", 90.0)]
 
 
+def test_pairs_that_met_once_are_not_sent(spark, tiny, monkeypatch):
+    log = read_placements(spark, tiny)
+    found = canvas.user_overwrite_pairs(log)
+    assert "_pair" in exchanges(found)
+    monkeypatch.setattr(canvas, "PAIR_BUCKETS", 1)  # every pair may have met again
+    plain = canvas.overwrites(log).groupBy("victim", "attacker").count()
+    rows = sorted(map(tuple, plain.collect()))
+    assert rows and sorted(map(tuple, found.collect())) == rows == sorted(map(tuple, canvas.user_overwrite_pairs(log).collect()))
+
+
 @pytest.fixture
 def sent(monkeypatch):
     """The exchanges behind every write to a stream's table."""
@@ -192,3 +192,8 @@ def sent(monkeypatch):
 def test_sessions_send_every_line_once(spark, long_ids, tmp_path, sent):
     streams.run_until_done(streams.start_user_sessions(spark, long_ids, str(tmp_path / "out"), str(tmp_path / "progress")))
     assert sent == [["_place"]]
+
+
+def test_canvas_sends_every_line_once(spark, long_ids, tmp_path, sent):
+    streams.run_until_done(streams.start_canvas_state(spark, long_ids, str(tmp_path / "out"), str(tmp_path / "progress")))
+    assert sent == [["x, y"]]
