@@ -8,7 +8,8 @@ longest phrase's depth.  The whole tree fits no memory, so it is built in parts:
    branch is grown through them.  The buckets of a large corpus fill up, which costs
    work, not results.
 2. A last pass cuts the text into suffixes of at most five words and adds up equal
-   ones.  These are the leaves.
+   ones.  These are the leaves.  Every task has leaves for most frequent phrases, so
+   the pass runs in few tasks with much text each, whatever files the text came in.
 3. Leaves are grouped by their first word.  Where a word has more leaves than the
    memory budget allows, its group is split by the next word, and so on.  Each group
    becomes a subtree of its own, whose counts are the totals of its leaves.
@@ -41,6 +42,8 @@ GROUP_LEAVES = 4_000_000
 CHUNK_BYTES = 2_000_000
 #: Leaves that a task holds to add up equal ones.
 HELD_LEAVES = 800_000
+#: Tasks for each core that cut the text into leaves.
+CUTTING_TASKS = 2
 #: Filters are made for phrases of up to so many words, each with two to the power of ``FILTER_BITS`` buckets: 16 MiB.
 FILTERED_WORDS = 3
 FILTER_BITS = 27
@@ -198,6 +201,7 @@ def suffixes(texts: DataFrame, filters: list[Broadcast], max_words: int = MAX_WO
 
     Equal ones are added up within a task.  The empty phrase has the number of all words.
     """
+    tasks = CUTTING_TASKS * texts.sparkSession.sparkContext.defaultParallelism
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _added_up(windows(batches))
@@ -226,7 +230,7 @@ def suffixes(texts: DataFrame, filters: list[Broadcast], max_words: int = MAX_WO
                 spelled = [map(spelling.__getitem__, word[first + j].tolist()) for j in range(size)]
                 yield _rows([langs[k] for k in chunk.lang[first].tolist()], list(map(b" ".join, zip(*spelled))), counts)
 
-    return texts.mapInArrow(cut, "lang string, phrase string, n long")
+    return texts.coalesce(tasks).mapInArrow(cut, "lang string, phrase string, n long")
 
 
 def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from canvasflow.llm.collocations import collocations, phrase_counts
+from canvasflow.llm.collocations import CUTTING_TASKS, FILTER_BITS, FILTERED_WORDS, collocations, phrase_counts, suffixes
 
 SCHEMA = "doc_id long, text string, lang string, n long, phrase string"
 
@@ -77,6 +77,15 @@ def test_collocations_equal_plain_scores(spark):
     assert any(phrase == "as far as i know" for _, _, phrase, *_ in found)
 
 
+def test_leaves_do_not_multiply_with_the_files_of_a_corpus(spark):
+    """A text in many partitions has no more leaves than a few tasks for each core make."""
+    tasks = CUTTING_TASKS * spark.sparkContext.defaultParallelism
+    texts = spark.range(5 * tasks).selectExpr("'en' AS lang", "'as far as i know' AS text").repartition(5 * tasks)
+    leaves = suffixes(texts, [spark.sparkContext.broadcast(b"\xff" * (1 << FILTER_BITS - 3))] * FILTERED_WORDS)
+    assert leaves.where("phrase = 'as far as i know'").agg({"n": "sum"}).first()[0] == 5 * tasks
+    assert leaves.count() <= 6 * tasks  # five suffixes and the number of words
+
+
 def test_large_counts_stay_exact(spark):
     """Products beyond 64 bits, as whole numbers."""
     a, n, left, right = 9_007_199_254_740_993, 9_123_456_789_012_345, 9_007_199_254_740_995, 9_107_199_254_740_999
