@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvasflow.functions.colors import display_color, series_marker
+from canvasflow.functions.ids import packed_id, unpacked_id
 from canvasflow.functions.report import report_line
 from canvasflow.operators.prepare import with_time
 from canvasflow.operators.ranking import count_by, dense_rank_cut, global_top_k
@@ -26,7 +27,11 @@ COLOR_FREQUENCY_SQL = "SELECT pixel_color, count(*) AS count FROM placements GRO
 
 def top_by_count(placements: DataFrame, key: str, k: int = 10, with_line: bool = True) -> DataFrame:
     """The ``k`` key values with most lines; ties by key ascending (nulls last), cut through ties."""
-    counts = count_by(placements, [key])
+    if key == "user_id":  # long ids are sent in fewer bytes
+        packed = count_by(placements.select(packed_id(key).alias(key)), [key])
+        counts = packed.withColumn(key, unpacked_id(key))
+    else:
+        counts = count_by(placements, [key])
     top = global_top_k(counts, k, [F.col("count").desc(), F.col(key).asc_nulls_last()])
     cols = ["position", key, "count"]
     if with_line:

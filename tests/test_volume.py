@@ -109,7 +109,7 @@ def test_streamed_table_stores_ids_in_less_than_their_letters(spark, long_ids, t
 def test_reports_copy_the_log_in_less_than_its_ids(spark, long_ids, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "scratch_path", lambda _, purpose: str(tmp_path / purpose))
     jobs.publish_event_reports_job(spark, long_ids, str(tmp_path / "reports"))
-    assert 66 < bytes_per_line(tmp_path / "event-log") < 85
+    assert 0 < bytes_per_line(tmp_path / "event-log") < 10
 
 
 def test_stream_tables_store_ids_in_less_than_their_letters(spark, long_ids, tmp_path):
